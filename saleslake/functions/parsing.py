@@ -52,15 +52,22 @@ def fits_int_after_truncation(c: str | Column) -> Column:
 
 
 def read_quantity(c: str | Column) -> Column:
-    """Quantity text as an int truncated toward zero; NULL if unreadable or out of range."""
-    q = read_number(c)
-    return F.when(fits_int_after_truncation(q), q.cast("int"))
+    """Quantity text as an int truncated toward zero; NULL if unreadable or out of range.
+
+    ``try_cast`` of a double to int truncates toward zero and gives NULL when
+    the truncated value does not fit 32 bits (and for infinities), so the
+    parsed number is evaluated once.
+    """
+    return read_number(c).try_cast("int")
 
 
 def read_price(c: str | Column) -> Column:
-    """Price text as a finite double; NULL if unreadable or non-finite."""
+    """Price text as a finite double; NULL if unreadable or non-finite.
+
+    The pattern already rules out NaN; ``nullif`` evaluates its input once.
+    """
     p = read_number(c)
-    return F.when(is_finite(p), p)
+    return F.nullif(F.nullif(p, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_mdy(c: str | Column) -> Column:

@@ -32,6 +32,12 @@ def rejection_reason(quantity: Column, price: Column) -> Column:
     )
 
 
+def is_clean(quantity: Column, price: Column) -> Column:
+    """True for a clean line (the same rows as ``rejection_reason`` NULL); NULL counts as false."""
+    keys = F.col("TransactionNo").isNotNull() & F.col("CustomerNo").isNotNull() & F.col("ProductNo").isNotNull()
+    return keys & F.coalesce((quantity > 0) & (price > 0), F.lit(False))
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Adds ``_quantity`` (int), ``_price`` (double) and ``reason`` to raw lines."""
     typed = lines.withColumns({"_quantity": read_quantity("Quantity"), "_price": read_price("Price")})
@@ -41,9 +47,9 @@ def classify(lines: DataFrame) -> DataFrame:
 def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The clean lines with typed Quantity and Price; other raw columns named in ``keep`` ride along."""
     keep = keep or []
+    typed = lines.withColumns({"_quantity": read_quantity("Quantity"), "_price": read_price("Price")})
     return (
-        classify(lines)
-        .where(F.col("reason").isNull())
+        typed.where(is_clean(F.col("_quantity"), F.col("_price")))
         .select(
             "TransactionNo",
             "Date",
@@ -57,8 +63,14 @@ def clean_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every raw line failing a rule, its raw columns unchanged, plus ``reason``."""
-    return classify(lines).where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    """Every raw line failing a rule, its raw columns unchanged, plus ``reason``.
+
+    The filter is the negation of the simple clean-line test, so the parsed
+    numbers are not inlined into a nested rule expression.
+    """
+    typed = lines.withColumns({"_quantity": read_quantity("Quantity"), "_price": read_price("Price")})
+    failing = typed.where(~is_clean(F.col("_quantity"), F.col("_price")))
+    return failing.withColumn("reason", rejection_reason(F.col("_quantity"), F.col("_price"))).select(*RAW_COLUMNS, "reason")
 
 
 # ----------------------------------------------------------------------------
