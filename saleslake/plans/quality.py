@@ -8,8 +8,10 @@ are reduced before any shuffle that would gather them.
 
 from __future__ import annotations
 
+import unicodedata
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -183,16 +185,10 @@ def preview_rows(lines: DataFrame, n: int = 5) -> DataFrame:
     return paginate(lines.select(*cleaning.RAW_COLUMNS), PREVIEW_ORDER, 1, n).select("position", *cleaning.RAW_COLUMNS)
 
 
-def _fold_names():
-    import unicodedata
-
-    import pandas as pd
-
-    @F.pandas_udf(StringType())
-    def fold(names: pd.Series) -> pd.Series:
-        return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower().strip())
-
-    return fold
+@F.pandas_udf(StringType())
+def fold_name(names: pd.Series) -> pd.Series:
+    """NFC-normalised, lower-cased name with surrounding white space removed."""
+    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower().strip())
 
 
 def conflicting_product_names(products: DataFrame) -> DataFrame:
@@ -204,8 +200,7 @@ def conflicting_product_names(products: DataFrame) -> DataFrame:
     pairs = products.where(F.col("ProductNo").isNotNull() & F.col("ProductName").isNotNull()).select(
         "ProductNo", "ProductName"
     ).distinct()
-    fold = _fold_names()
-    grouped = pairs.withColumn("_folded", fold("ProductName")).groupBy("ProductNo").agg(
+    grouped = pairs.withColumn("_folded", fold_name("ProductName")).groupBy("ProductNo").agg(
         F.array_sort(F.collect_list("ProductName")).alias("names"),
         F.count_distinct("_folded").alias("_forms"),
     )
@@ -376,6 +371,12 @@ SELECT CAST(row_number() OVER (ORDER BY arrived_at DESC, TransactionNo, ProductN
   TransactionNo, Date, ProductNo, CustomerNo, Quantity, Price, arrived_at
 FROM txn_lines ORDER BY position LIMIT 5
 """
+CONFLICTING_PRODUCT_NAMES_SQL = """
+SELECT ProductNo AS product_no, list_sort(list(ProductName)) AS names,
+  count(DISTINCT trim(lower(nfc_normalize(ProductName)))) = 1 AS same_when_folded
+FROM (SELECT DISTINCT ProductNo, ProductName FROM products WHERE ProductNo IS NOT NULL AND ProductName IS NOT NULL)
+GROUP BY ProductNo HAVING count(*) >= 2
+"""
 CUSTOMERS_WITHOUT_SALES_SQL = cleaning.with_base(
     """
 SELECT c.CustomerNo AS customer_no, c.Email AS email, k.CountryName AS country

@@ -7,16 +7,16 @@ import math
 from collections import Counter
 from collections.abc import Iterable
 
-import duckdb
+from pathlib import Path
 
-TABLES = ["txn_lines", "customers", "products", "countries", "premises", "premise_records", "county_rates"]
+import duckdb
 
 
-def duck(root: str, sql: str, tables: Iterable[str] = TABLES) -> tuple[list[str], list[tuple]]:
+def duck(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Runs ``sql`` in DuckDB with each table of ``root`` registered as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
+    for t in sorted(p.stem for p in Path(root).glob("*.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
