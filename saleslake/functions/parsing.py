@@ -35,8 +35,8 @@ def read_number(c: str | Column) -> Column:
     double comes back as +/-Infinity, which callers reject as non-finite.
     """
     c = _col(c)
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return F.when(c.rlike(NUMBER_PATTERN), stripped.try_cast("double"))
+    # The cast itself ignores surrounding white space; the pattern decides what is a number.
+    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def is_finite(c: str | Column) -> Column:
