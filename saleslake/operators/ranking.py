@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from saleslake.session import checkpoint_root
+from saleslake.session import checkpoint_root, ship_package
 
 _GROUP = "_rank_group"
 _VALUE = "_rank_value"
@@ -116,6 +116,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], measure: str, alias: str = "
         ]
     )
     checkpoint_root(spark)
+    ship_package(spark)
     local = ranged.sortWithinPartitions(*order).mapInPandas(_local_rank, local_schema).checkpoint(eager=True)
 
     counts = local.groupBy(_PID, _GROUP).agg(F.count(F.lit(1)).alias("_rows"))

@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from saleslake.functions import parse_mdy
 from saleslake.plans import cleaning, silver
 from saleslake.plans.tables import load
-from saleslake.session import checkpoint_root
+from saleslake.session import checkpoint_root, ship_package
 
 
 def approx_distinct_customers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -79,6 +79,7 @@ def heavy_hitters(df: DataFrame, item: str, weight: str, counters: int = 2000) -
     weight and at most total / (counters + 1) below it.
     """
     checkpoint_root(df.sparkSession)
+    ship_package(df.sparkSession)
     pairs = df.select(F.col(item).cast("string").alias("item"), F.col(weight).cast("double").alias("weight"))
     summaries = pairs.mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
     merged = summaries.groupBy("item").agg(F.sum("weight").alias("est")).checkpoint(eager=True)

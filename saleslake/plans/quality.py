@@ -20,7 +20,7 @@ from saleslake.functions import line_amount, parse_mdy, utc_date
 from saleslake.operators import paginate
 from saleslake.plans import cleaning, gold, silver
 from saleslake.plans.tables import load
-from saleslake.session import work_dir
+from saleslake.session import ship_package, work_dir
 from saleslake.sources import read_parquet, write_parquet
 
 
@@ -200,6 +200,7 @@ def conflicting_product_names(products: DataFrame) -> DataFrame:
     pairs = products.where(F.col("ProductNo").isNotNull() & F.col("ProductName").isNotNull()).select(
         "ProductNo", "ProductName"
     ).distinct()
+    ship_package(products.sparkSession)
     grouped = pairs.withColumn("_folded", fold_name("ProductName")).groupBy("ProductNo").agg(
         F.array_sort(F.collect_list("ProductName")).alias("names"),
         F.count_distinct("_folded").alias("_forms"),

@@ -65,3 +65,29 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def source_tag(path: str) -> str:
     """A short stable tag for an input folder, so jobs on different inputs do not collide."""
     return hashlib.sha1(path.rstrip("/").encode()).hexdigest()[:12]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in executor Python workers (once per SparkContext).
+
+    Jobs that run Python on executors (Arrow-batched pandas functions,
+    stateful stream functions) refer to functions of this package by name;
+    the package is zipped and added with ``addPyFile``, which distributes it
+    to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_saleslake_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="saleslake-pyfiles-"), "saleslake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._saleslake_shipped = True
