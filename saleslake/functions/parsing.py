@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # bare fraction), optional exponent, surrounded by optional white space.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# The characters a number may consist of (with white space around it).
+NUMBER_CHARACTERS = "0123456789+-.eE \t\n\r\f\x0b"
+
 # A sale date as month/day/year: one or two digit month and day, four digit year.
 MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 
@@ -35,8 +38,12 @@ def read_number(c: str | Column) -> Column:
     double comes back as +/-Infinity, which callers reject as non-finite.
     """
     c = _col(c)
-    # The cast itself ignores surrounding white space; the pattern decides what is a number.
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    # The cast ignores surrounding white space and rejects malformed numbers; it also
+    # accepts NaN, Infinity, type suffixes and hex floats, which contain other letters.
+    # Text made only of digits, signs, points, exponent letters and white space that
+    # casts is exactly a number of NUMBER_PATTERN.
+    plain = F.translate(c, NUMBER_CHARACTERS, "") == F.lit("")
+    return F.when(plain, c.try_cast("double"))
 
 
 def is_finite(c: str | Column) -> Column:
