@@ -1,7 +1,8 @@
 """Customer master data: type-2 history, upserts of changed records, identity resolution.
 
 * History: the versioned export becomes validity intervals; a row opens a
-  version only when an attribute changes.
+  version only when an attribute changes. Neighbouring rows come from a
+  range-partitioned pass, so a customer with a long history is not one task.
 * Upsert: a batch of changed records is merged into the customer table by
   keeping, per customer, the latest record of target and batch together. The
   merge is a single partially aggregated ``min(struct(...))`` per key, so it
@@ -18,10 +19,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import pick_first
+from saleslake.operators.sequence import with_neighbours
 from saleslake.plans.tables import load
 from saleslake.session import checkpoint_root
 from saleslake.sources import insert_overwrite, read_table, save_table
@@ -35,20 +37,31 @@ def versioned_rows(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("CustomerNo").isNotNull() & F.col("updated_at").isNotNull()).select(*RECORD_COLUMNS).dropDuplicates()
 
 
-def history_scd2(customers: DataFrame) -> DataFrame:
-    """One row per version: attributes, valid_from, valid_to (next version's start) and is_current."""
+def history_scd2(customers: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per version: attributes, valid_from, valid_to (next version's start) and is_current.
+
+    Rows of a customer are ordered by export time, then attributes (NULLs
+    last); a row opens a version unless all four attributes equal the
+    previous row's (NULL equal to NULL). Previous and next rows come from
+    ``with_neighbours``, so one customer with a very long history is spread
+    over many tasks instead of one.
+    """
     rows = versioned_rows(customers)
     order = [F.col("updated_at").asc()] + [F.col(c).asc_nulls_last() for c in ATTRIBUTES]
-    w = Window.partitionBy("CustomerNo").orderBy(*order)
-    same_as_previous = F.lit(True)
+    nb = with_neighbours(rows, ["CustomerNo"], order, ATTRIBUTES, partitions)
+    same = F.col("has_prev")
     for c in ATTRIBUTES:
-        same_as_previous = same_as_previous & F.lag(F.col(c)).over(w).eqNullSafe(F.col(c))
-    starts = rows.withColumn("_first", F.row_number().over(w) == 1).withColumn("_same", same_as_previous)
-    versions = starts.where(F.col("_first") | ~F.coalesce(F.col("_same"), F.lit(False))).select(
-        "CustomerNo", *ATTRIBUTES, F.col("updated_at").alias("valid_from")
+        same = same & F.col(f"prev_{c}").eqNullSafe(F.col(c))
+    versions = nb.where(~same).select("CustomerNo", *ATTRIBUTES, F.col("updated_at").alias("valid_from"))
+    vorder = [F.col("valid_from").asc()] + [F.col(c).asc_nulls_last() for c in ATTRIBUTES]
+    bounded = with_neighbours(versions, ["CustomerNo"], vorder, ["valid_from"], partitions)
+    return bounded.select(
+        "CustomerNo",
+        *ATTRIBUTES,
+        "valid_from",
+        F.col("next_valid_from").alias("valid_to"),
+        F.col("next_valid_from").isNull().alias("is_current"),
     )
-    vw = Window.partitionBy("CustomerNo").orderBy("valid_from", *[F.col(c).asc_nulls_last() for c in ATTRIBUTES])
-    return versions.withColumn("valid_to", F.lead("valid_from").over(vw)).withColumn("is_current", F.col("valid_to").isNull())
 
 
 LATEST_ORDER = [("updated_at", True)] + [(c, False) for c in ATTRIBUTES]
