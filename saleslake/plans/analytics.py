@@ -228,7 +228,7 @@ def monthly_sales_change_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB SQL stating the same results, which the tests compare with
 
 TRUE_MONTHLY_SALES_SQL = cleaning.with_base(
     "SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month, "

@@ -81,7 +81,7 @@ def frequent_itemsets_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB SQL stating the same results, which the tests compare with
 
 _ITEMS_CTE_SQL = """
 items AS (SELECT DISTINCT TransactionNo, ProductNo FROM fact)

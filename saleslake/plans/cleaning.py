@@ -74,7 +74,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the same rules, over views named like the raw
+# DuckDB SQL stating the same results, which the tests compare with for the same rules, over views named like the raw
 # tables. ``with_base`` prefixes a query with CTEs for the classified lines,
 # the clean fact (with its strictly parsed ``sale_date``), the three cleaned
 # dimensions and the enriched fact. Tests compare the Spark jobs with it.

@@ -153,7 +153,7 @@ UPSERT_CUTOFF = dt.datetime(2023, 1, 1)
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB SQL stating the same results, which the tests compare with
 
 CUSTOMER_HISTORY_SCD2_SQL = """
 WITH r AS (SELECT DISTINCT CustomerNo, FirstName, LastName, Email, CountryID, updated_at FROM customers

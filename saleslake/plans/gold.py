@@ -133,7 +133,7 @@ def customer_lifetime_value_lazy(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the marts.
+# DuckDB SQL stating the same results, which the tests compare with for the marts.
 
 TOP_PRODUCTS_SQL = cleaning.with_base(
     "SELECT CountryName AS country, ProductNo AS product_no, ProductName AS product_name, total_sales, "

@@ -81,7 +81,7 @@ def lakehouse_refresh(
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB SQL stating the same results, which the tests compare with
 
 
 

@@ -300,7 +300,7 @@ def customers_without_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB SQL stating the same results, which the tests compare with
 
 REJECTED_LINES_SQL = cleaning.with_base(
     "SELECT TransactionNo, Date, ProductNo, CustomerNo, Quantity, Price, arrived_at, reason FROM classified WHERE reason IS NOT NULL"

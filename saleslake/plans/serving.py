@@ -131,7 +131,7 @@ def mart_jdbc_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB)
+# DuckDB SQL stating the same results, which the tests compare with
 
 
 def _page_sql(source_ctes: str, source: str, order: str, columns: str, size: int) -> str:

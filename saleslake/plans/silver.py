@@ -190,7 +190,7 @@ def product_ranking_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the silver jobs.
+# DuckDB SQL stating the same results, which the tests compare with for the silver jobs.
 
 DIM_COUNTRIES_SQL = cleaning.with_base(f"SELECT CountryID, CountryName, {cleaning.STAMP_SQL} FROM dim_countries")
 DIM_CUSTOMERS_SQL = cleaning.with_base(

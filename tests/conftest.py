@@ -14,11 +14,12 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from saleslake.session import build_session  # noqa: E402
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from saleslake.session import build_session
+
     session = build_session("local[*]", app_name="saleslake-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL as bags of rows."""
+"""Helpers for comparing Spark results with DuckDB SQL as bags of rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The cleaned star schema and the marts agree with their reference SQL."""
+"""The cleaned star schema and the marts agree with DuckDB SQL stating the same results."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from saleslake.plans import gold, silver
     ],
 )
 @pytest.mark.parametrize("folder", ["sf", "odd"])
-def test_matches_reference(spark, request, folder, build, sql):
+def test_matches_duckdb_sql(spark, request, folder, build, sql):
     root = request.getfixturevalue(folder)
     assert_same_bag(build(spark, root), root, sql)
 

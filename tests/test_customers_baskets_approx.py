@@ -12,13 +12,13 @@ from saleslake.plans.tables import load
 
 
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
-def test_history_matches_reference(spark, request, folder):
+def test_history_matches_duckdb_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same_bag(customers.history_scd2(load(spark, root, "customers")), root, customers.CUSTOMER_HISTORY_SCD2_SQL)
 
 
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
-def test_identity_clusters_match_reference(spark, request, folder):
+def test_identity_clusters_match_duckdb_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same_bag(customers.resolve_identities(load(spark, root, "customers")), root, customers.CUSTOMER_IDENTITY_RESOLUTION_SQL)
 
@@ -45,7 +45,7 @@ def test_upsert_is_idempotent(spark, tiny):
 
 
 @pytest.mark.parametrize("folder", ["tiny", "sf"])
-def test_pairs_and_itemsets_match_reference(spark, request, folder):
+def test_pairs_and_itemsets_match_duckdb_sql(spark, request, folder):
     root = request.getfixturevalue(folder)
     assert_same_bag(baskets.product_pairs_job(spark, root), root, baskets.PRODUCT_PAIRS_SQL)
     assert_same_bag(baskets.frequent_itemsets_job(spark, root), root, baskets.FREQUENT_ITEMSETS_SQL)

@@ -1,4 +1,4 @@
-"""Serving, feed, text, quality and analytics jobs agree with their reference SQL."""
+"""Serving, feed, text, quality and analytics jobs agree with DuckDB SQL stating the same results."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["tiny", "odd"])
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same_bag(job(spark, root), root, sql)
 

@@ -54,7 +54,9 @@ def test_customer_totals_resume_counts_orders_once(spark, tiny, scratch):
     _land(lines, f"{scratch}/landing")
     got = jobs.customer_totals(spark, landing, out, ckpt, max_files_per_trigger=40)
     expected = gold.customer_lifetime_value(silver.fact_transactions(lines))
-    norm = lambda rows: sorted((r[0], r[1], r[2], round(r[3], 6)) for r in rows)
+    def norm(rows):
+        return sorted((r[0], r[1], r[2], round(r[3], 6)) for r in rows)
+
     assert norm(got.collect()) == norm(expected.collect())
 
 
