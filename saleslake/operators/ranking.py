@@ -6,7 +6,8 @@ without sending a whole group to one task. A plain
 task, and a group (a big country, the unknown-country bucket) can hold a large
 share of all rows. Instead:
 
-1. range-partition on (keys, measure descending) into ``n`` partitions and sort
+1. range-partition on (keys, measure descending) into ``n`` partitions (as
+   many as adaptive execution sizes, or a given count) and sort
    inside them. Range partitioning sends equal sort keys to the same
    partition, so a tie block never straddles two partitions, while one large
    group is spread over many partitions;
@@ -33,7 +34,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -46,10 +47,15 @@ _LOCAL = "_rank_local"
 _OFFSET = "_rank_offset"
 
 
-def _partitions(spark: SparkSession, n: int | None) -> int:
-    if n is not None:
-        return max(1, int(n))
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def range_partitioned(df: DataFrame, order: list, partitions: int | None) -> DataFrame:
+    """Range-partitions on ``order``: into ``partitions`` exactly, or as adaptive execution sizes it.
+
+    Without a count, adaptive execution may coalesce neighbouring ranges,
+    which keeps every partition a contiguous range of the order.
+    """
+    if partitions is not None:
+        return df.repartitionByRange(max(1, int(partitions)), *order)
+    return df.repartitionByRange(*order)
 
 
 def _local_rank(batches):
@@ -97,7 +103,6 @@ def rank_within(df: DataFrame, keys: Sequence[str], measure: str, alias: str = "
     docstring for how the work is spread.
     """
     spark = df.sparkSession
-    n = _partitions(spark, partitions)
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(measure).desc_nulls_last()]
     keyed = df.withColumns(
         {
@@ -105,7 +110,7 @@ def rank_within(df: DataFrame, keys: Sequence[str], measure: str, alias: str = "
             _VALUE: F.col(measure).cast("string"),
         }
     )
-    ranged = keyed.repartitionByRange(n, *order)
+    ranged = range_partitioned(keyed, order, partitions)
 
     local_schema = StructType(
         list(df.schema.fields)

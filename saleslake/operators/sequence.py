@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from saleslake.operators.ranking import range_partitioned
 from saleslake.session import checkpoint_root, ship_package
 
 _GROUP = "_nb_group"
@@ -108,7 +109,6 @@ def with_neighbours(
     neighbour order). NULL keys form a group.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(spark)
     ship_package(spark)
     sort = [F.col(k).asc_nulls_first() for k in keys] + list(order)
@@ -127,7 +127,7 @@ def with_neighbours(
         ]
     )
     local = (
-        keyed.repartitionByRange(n, *sort)
+        range_partitioned(keyed, sort, partitions)
         .sortWithinPartitions(*sort)
         .mapInPandas(_local_neighbours(list(columns), [f.name for f in out_schema.fields]), out_schema)
         .checkpoint(eager=True)

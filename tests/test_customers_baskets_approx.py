@@ -124,7 +124,7 @@ def test_sample_is_reproducible_and_bounded(spark, sf):
         assert abs(k - f * n) <= 3 * math.sqrt(n * f * (1 - f)) + 1
 
 
-@pytest.mark.parametrize("partitions", [1, 5, 13])
+@pytest.mark.parametrize("partitions", [None, 1, 5, 13])
 def test_history_spread_over_partitions(spark, odd, partitions):
     df = customers.history_scd2(load(spark, odd, "customers"), partitions=partitions)
     assert_same_bag(df, odd, customers.CUSTOMER_HISTORY_SCD2_SQL)

@@ -20,7 +20,7 @@ def brute_rank(rows):
     return out
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7, 16])
+@pytest.mark.parametrize("partitions", [None, 1, 3, 7, 16])
 def test_rank_within_matches_brute_force(spark, partitions):
     rnd = random.Random(partitions)
     groups = ["a", "b", None, "c"]
