@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from saleslake.functions import line_amount, parse_mdy, read_price, read_quantity
 from saleslake.operators import top_k
+from saleslake.operators.sequence import with_neighbours
 from saleslake.plans import cleaning, gold, silver
 from saleslake.plans.tables import load
 
@@ -169,6 +170,32 @@ def monthly_sales_change(monthly: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_gaps(fact: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Days between a customer's consecutive orders, summarised per customer with two or more dated orders.
+
+    An order's date is its earliest valid sale date; orders are taken in date
+    order (ties by order number). The previous order comes from a
+    range-partitioned neighbour pass, so a customer with very many orders is
+    spread over many tasks. Output: customer_no, orders, median_gap_days
+    (lower median), mean_gap_days, max_gap_days.
+    """
+    orders = (
+        dated(fact)
+        .where(F.col("sale_date").isNotNull())
+        .groupBy("CustomerNo", "TransactionNo")
+        .agg(F.min("sale_date").alias("order_date"))
+    )
+    nb = with_neighbours(orders, ["CustomerNo"], [F.col("order_date").asc(), F.col("TransactionNo").asc()], ["order_date"], partitions)
+    gaps = nb.withColumn("_gap", F.when(F.col("has_prev"), F.datediff("order_date", "prev_order_date")))
+    summary = gaps.groupBy(F.col("CustomerNo").alias("customer_no")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _gap)").cast("int").alias("median_gap_days"),
+        F.avg("_gap").alias("mean_gap_days"),
+        F.max("_gap").cast("int").alias("max_gap_days"),
+    )
+    return summary.where(F.col("orders") >= 2)
+
+
 # ----------------------------------------------------------------------------
 # Jobs over a folder of raw tables
 
@@ -222,6 +249,11 @@ def top_customers_per_country_job(spark: SparkSession, root: str) -> DataFrame:
     return top_customers_per_country(silver.enriched_from(spark, root))
 
 
+def repeat_purchase_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive orders per repeat customer."""
+    return repeat_purchase_gaps(_fact(spark, root))
+
+
 def monthly_sales_change_job(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month change of the monthly mart."""
     return monthly_sales_change(gold.monthly_sales_lazy(spark, root))
@@ -302,3 +334,14 @@ WHERE m.year IS NOT NULL AND m.month IS NOT NULL
 """,
     gold.MONTHLY_SALES_CTE_SQL,
 )
+REPEAT_PURCHASE_GAPS_SQL = cleaning.with_base(
+    """
+SELECT customer_no, count(*) AS orders, CAST(quantile_disc(gap, 0.5) AS INTEGER) AS median_gap_days,
+  avg(gap) AS mean_gap_days, CAST(max(gap) AS INTEGER) AS max_gap_days
+FROM (
+  SELECT CustomerNo AS customer_no,
+    date_diff('day', lag(order_date) OVER (PARTITION BY CustomerNo ORDER BY order_date, TransactionNo), order_date) AS gap
+  FROM (SELECT CustomerNo, TransactionNo, min(sale_date) AS order_date FROM fact WHERE sale_date IS NOT NULL GROUP BY 1, 2))
+GROUP BY customer_no HAVING count(*) >= 2
+"""
+)

@@ -41,6 +41,7 @@ CASES = [
     (analytics.product_price_range_job, analytics.PRODUCT_PRICE_RANGE_SQL),
     (analytics.top_customers_per_country_job, analytics.TOP_CUSTOMERS_PER_COUNTRY_SQL),
     (analytics.monthly_sales_change_job, analytics.MONTHLY_SALES_CHANGE_SQL),
+    (analytics.repeat_purchase_gaps_job, analytics.REPEAT_PURCHASE_GAPS_SQL),
 ]
 
 
@@ -61,3 +62,9 @@ def test_reconciliation_all_ok(spark, tiny):
         "enriched_rows", "ranking_revenue", "lifetime_revenue", "monthly_vs_yearly", "unknown_country_revenue", "lifetime_units"
     }
     assert all(r.ok for r in rows), rows
+
+
+def test_repeat_gaps_spread_over_partitions(spark, sf):
+    from saleslake.plans.analytics import _fact, repeat_purchase_gaps
+
+    assert_same_bag(repeat_purchase_gaps(_fact(spark, sf), partitions=9), sf, analytics.REPEAT_PURCHASE_GAPS_SQL)
