@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from saleslake.functions import line_amount
 
@@ -47,32 +48,38 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 
-def order_key(columns: Sequence[tuple[str | Column, bool]]) -> Column:
+def order_key(columns: Sequence[tuple[str, bool]], schema: StructType) -> Column:
     """A struct whose natural (ascending) order is the given order, NULLs last.
 
-    Each entry is (column, descending). Used with ``min`` to pick a
+    Each entry is (column name, descending). Used with ``min`` to pick a
     deterministic survivor per group in a single partial aggregation.
     """
     fields: list[Column] = []
-    for i, (c, descending) in enumerate(columns):
-        c = F.col(c) if isinstance(c, str) else c
+    for i, (name, descending) in enumerate(columns):
+        c = F.col(name)
         fields.append(c.isNull().alias(f"n{i}"))
-        fields.append((_negate(c) if descending else c).alias(f"v{i}"))
+        fields.append((_negate(c, schema[name].dataType) if descending else c).alias(f"v{i}"))
     return F.struct(*fields)
 
 
-def _negate(c: Column) -> Column:
-    # Timestamps and dates are negated through their epoch numbers; numbers directly.
-    return F.when(c.isNotNull(), -F.unix_micros(c.cast("timestamp")))
+def _negate(c: Column, dtype: DataType) -> Column:
+    """A value whose ascending order is the descending order of ``c``."""
+    if isinstance(dtype, (TimestampType, TimestampNTZType, DateType)):
+        return -F.unix_micros(c.cast("timestamp"))
+    if isinstance(dtype, IntegralType):
+        return -c.cast("decimal(38,0)")
+    if isinstance(dtype, NumericType):
+        return -c
+    raise TypeError(f"descending order is supported for numbers, dates and timestamps, not {dtype.simpleString()}")
 
 
 def pick_first(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]], columns: Sequence[str]) -> DataFrame:
     """One row per key: the first row in ``order`` (NULLs last), with ``columns``.
 
-    Implemented as ``min(struct(order..., payload...))`` per key: a single hash
+    Implemented as ``min(struct(order..., payload...))`` per key: a single
     aggregate with partial aggregation, so a key holding a third of the rows
     is combined inside every map task before the shuffle.
     """
     payload = F.struct(*[F.col(c).alias(c) for c in columns])
-    best = F.min(F.struct(order_key(order).alias("k"), payload.alias("p"))).alias("_best")
+    best = F.min(F.struct(order_key(order, df.schema).alias("k"), payload.alias("p"))).alias("_best")
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.p.{c}").alias(c) for c in columns])

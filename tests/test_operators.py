@@ -94,3 +94,11 @@ def test_rank_keeps_other_columns(spark):
     assert out.columns == ["g", "v", "other", "rank"]
     assert sorted((r.other, r.rank) for r in out.collect()) == [("x", 2), ("y", 1)]
     assert out.where(F.col("rank") == 1).count() == 1
+
+
+def test_pick_first_descending_numbers_and_text_error(spark):
+    df = spark.createDataFrame([("k", 1, "x"), ("k", 3, "y"), ("k", None, "z"), ("m", -2147483648, "w")], "key string, n int, s string")
+    got = {r.key: r.s for r in pick_first(df, ["key"], [("n", True)], ["s"]).collect()}
+    assert got == {"k": "y", "m": "w"}
+    with pytest.raises(TypeError):
+        pick_first(df, ["key"], [("s", True)], ["n"])
