@@ -68,3 +68,40 @@ def test_repeat_gaps_spread_over_partitions(spark, sf):
     from saleslake.plans.analytics import _fact, repeat_purchase_gaps
 
     assert_same_bag(repeat_purchase_gaps(_fact(spark, sf), partitions=9), sf, analytics.REPEAT_PURCHASE_GAPS_SQL)
+
+
+def test_export_json_round_trip(spark, odd, scratch):
+    import json
+
+    from saleslake.plans import gold
+
+    mart = gold.customer_lifetime_value_lazy(spark, odd)
+    out = serving.export_json(mart, str(scratch / "export"), "customer_no")
+    expected = {tuple(r) for r in mart.collect()}
+    got = set()
+    for r in out.collect():
+        obj = json.loads(r.json)
+        assert list(obj) == ["customer_no", "total_orders", "total_quantity", "total_sales"]
+        assert obj["customer_no"] == r.customer_no
+        got.add(tuple(obj.values()))
+    assert got == expected
+    # Written twice, the folder holds one copy.
+    again = serving.export_json(mart, str(scratch / "export"), "customer_no")
+    assert again.count() == len(expected)
+
+
+def test_json_records_write_nulls(spark):
+    from saleslake.sources import to_json_records
+
+    df = spark.createDataFrame([("a", None), ("b\"q", 1.5)], "k string, v double")
+    rows = sorted(r.json for r in to_json_records(df).collect())
+    assert rows == ['{"k":"a","v":null}', '{"k":"b\\"q","v":1.5}']
+
+
+def test_stamp_clash_is_an_error(spark):
+    import datetime as dt
+
+    from saleslake.operators import stamp
+
+    with pytest.raises(ValueError):
+        stamp(spark.createDataFrame([(1,)], "Year int"), dt.date(2024, 1, 15))

@@ -90,3 +90,24 @@ def test_dedupe_on_real_lines_matches_brute_force(spark, tiny, scratch):
     landing = _land(lines, f"{scratch}/{uuid.uuid4().hex}")
     got = jobs.dedupe_lines(spark, landing, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=30)
     assert sorted(map(tuple, got.collect()), key=str) == _brute_dedupe([tuple(r) for r in lines.collect()], dt.timedelta(hours=48))
+
+
+def test_incremental_load_resumes_and_reruns_without_duplicates(spark, tiny, scratch):
+    from saleslake.plans import incremental, silver
+
+    lines = load(spark, tiny, "txn_lines").withColumn("_day", F.to_date("arrived_at"))
+    days = sorted(r._day for r in lines.select("_day").distinct().collect())
+    folders = {}
+    for d in days:
+        path = f"{scratch}/batches/day={d.isoformat()}"
+        lines.where(F.col("_day") == F.lit(d)).drop("_day").coalesce(1).write.parquet(path)
+        folders[d] = path
+    table, control = f"{scratch}/fact", f"{scratch}/control"
+    half = dict(list(folders.items())[: len(folders) // 2])
+    incremental.load_batches(spark, half, table, control)
+    assert incremental.last_loaded(spark, control) == max(half)
+    incremental.load_batches(spark, folders, table, control)
+    final = incremental.load_batches(spark, folders, table, control, reload=True)
+    expected = silver.fact_transactions(load(spark, tiny, "txn_lines")).drop("year", "month", "day")
+    got = sorted(tuple(r)[:6] for r in final.collect())
+    assert got == sorted(tuple(r) for r in expected.collect())
