@@ -43,11 +43,19 @@ def true_monthly_sales(fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_country(enriched: DataFrame) -> DataFrame:
-    """All-time revenue, units, orders and buying customers per country (unknown as NULL)."""
-    return enriched.groupBy(F.col("CountryName").alias("country")).agg(
-        _revenue(),
-        _units(),
+def sales_by_country(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """All-time revenue, units, orders and buying customers per country (unknown as NULL).
+
+    Lines are summed per (customer, order) before the country lookup; the
+    distinct counts are then taken over those much fewer rows.
+    """
+    per_order = fact.groupBy("CustomerNo", "TransactionNo").agg(
+        F.sum(line_amount("Quantity", "Price")).alias("_revenue"), F.sum(F.col("Quantity").cast("bigint")).alias("_units")
+    )
+    joined = per_order.join(silver.customer_country(customers, countries), "CustomerNo", "left")
+    return joined.groupBy(F.col("CountryName").alias("country")).agg(
+        F.sum("_revenue").cast("double").alias("total_sales"),
+        F.sum("_units").alias("total_quantity"),
         F.count_distinct("TransactionNo").alias("orders"),
         F.count_distinct("CustomerNo").alias("customers"),
     )
@@ -145,15 +153,19 @@ def product_price_range(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_customers_per_country(enriched: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` highest-spending customers per country (ties at the cut kept).
+def customer_spend(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """Exact revenue per (country, customer): lines summed per customer before the country lookup."""
+    per_customer = fact.groupBy("CustomerNo").agg(F.sum(line_amount("Quantity", "Price")).alias("_revenue"))
+    joined = per_customer.join(silver.customer_country(customers, countries), "CustomerNo", "left")
+    return joined.select(F.col("CountryName").alias("country"), F.col("CustomerNo").alias("customer_no"), "_revenue")
+
+
+def top_customers_per_country(spend: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest-spending customers per country (ties at the cut kept), from ``customer_spend``.
 
     The rank filter over a window lets Catalyst limit every map task to its
     own top ``k`` per country before the shuffle.
     """
-    spend = enriched.groupBy(F.col("CountryName").alias("country"), F.col("CustomerNo").alias("customer_no")).agg(
-        F.sum(line_amount("Quantity", "Price")).alias("_revenue")
-    )
     top = top_k(spend, ["country"], "_revenue", k)
     return top.select("country", "customer_no", F.col("_revenue").cast("double").alias("total_sales"), "rank")
 
@@ -211,7 +223,8 @@ def true_monthly_sales_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     """All-time sales per country."""
-    return sales_by_country(silver.enriched_from(spark, root))
+    t = silver.silver_tables(spark, root)
+    return sales_by_country(t["fact_transactions"], t["dim_customers"], t["dim_countries"])
 
 
 def order_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -246,7 +259,8 @@ def product_price_range_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_customers_per_country_job(spark: SparkSession, root: str) -> DataFrame:
     """Top ten customers per country."""
-    return top_customers_per_country(silver.enriched_from(spark, root))
+    t = silver.silver_tables(spark, root)
+    return top_customers_per_country(customer_spend(t["fact_transactions"], t["dim_customers"], t["dim_countries"]))
 
 
 def repeat_purchase_gaps_job(spark: SparkSession, root: str) -> DataFrame:

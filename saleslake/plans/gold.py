@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions import line_amount, parse_mdy
-from saleslake.operators import keep_top, rename, sales_by_period
+from saleslake.operators import keep_top, rename
 from saleslake.operators.columns import STAMP_COLUMNS
 from saleslake.plans import cleaning, silver
 from saleslake.sources import read_table, save_table, write_jdbc
@@ -34,27 +34,36 @@ def top_products(ranking: DataFrame, k: int = 5) -> DataFrame:
     return named.select("country", "product_no", "product_name", "total_sales", "total_quantity", "rank")
 
 
-def _known_country_lines(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
-    """Clean lines with the country found through the customer; lines of unknown countries are dropped."""
-    lines = _unstamped(fact).select("CustomerNo", "Date", "Quantity", "Price")
-    cust = _unstamped(customers).select("CustomerNo", "CountryID")
-    ctry = _unstamped(countries).select("CountryID", F.col("CountryName").alias("country"))
-    joined = lines.join(cust, "CustomerNo", "left").join(ctry, "CountryID", "left")
-    return joined.where(F.col("country").isNotNull()).withColumn("_sale_date", parse_mdy("Date"))
+def _known_country_periods(fact: DataFrame, customers: DataFrame, countries: DataFrame, grain: str) -> DataFrame:
+    """Revenue and units per sale period and known country.
+
+    Lines are summed per (customer, period) first, so the customer lookup
+    joins one row per customer and period, not one per line; customers whose
+    country is not found are then dropped.
+    """
+    d = _unstamped(fact).withColumn("_sale_date", parse_mdy("Date"))
+    periods = [F.year("_sale_date").cast("int").alias("year")]
+    if grain == "month":
+        periods.append(F.month("_sale_date").cast("int").alias("month"))
+    per_customer = d.groupBy("CustomerNo", *periods).agg(
+        F.sum(line_amount("Quantity", "Price")).alias("_revenue"), F.sum(F.col("Quantity").cast("bigint")).alias("_units")
+    )
+    known = per_customer.join(silver.customer_country(customers, countries), "CustomerNo").where(F.col("CountryName").isNotNull())
+    keys = ["year", "month"] if grain == "month" else ["year"]
+    out = known.groupBy(*keys, F.col("CountryName").alias("country")).agg(
+        F.sum("_revenue").cast("double").alias("total_sales"), F.sum("_units").alias("total_quantity")
+    )
+    return out.select(*keys, "country", "total_sales", "total_quantity")
 
 
 def sales_country_year(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue and units per sale year and known country; an unparsed date is a NULL year."""
-    lines = _known_country_lines(fact, customers, countries)
-    out = sales_by_period(lines, F.col("_sale_date"), "year", ["country"])
-    return out.select(F.col("year").cast("int"), "country", "total_sales", "total_quantity")
+    return _known_country_periods(fact, customers, countries, "year")
 
 
 def monthly_sales(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue and units per sale month and known country; months without sales have no row."""
-    lines = _known_country_lines(fact, customers, countries)
-    out = sales_by_period(lines, F.col("_sale_date"), "month", ["country"])
-    return out.select(F.col("year").cast("int"), F.col("month").cast("int"), "country", "total_sales", "total_quantity")
+    return _known_country_periods(fact, customers, countries, "month")
 
 
 def customer_lifetime_value(fact: DataFrame) -> DataFrame:
@@ -117,8 +126,7 @@ def gold_customer_lifetime_value_job(spark: SparkSession, root: str) -> DataFram
 
 def top_products_lazy(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The top-products mart computed without writing anything."""
-    ranking = silver.product_ranking(silver.sales_by_product_exact(silver.enriched_from(spark, root)))
-    return top_products(ranking, k)
+    return top_products(silver.product_ranking(silver.product_sales_from(spark, root)), k)
 
 
 def monthly_sales_lazy(spark: SparkSession, root: str) -> DataFrame:

@@ -29,8 +29,8 @@ def silver_build(spark: SparkSession, raw_root: str, run_date: dt.date = RUN_DAT
     silver.write_silver(silver.dim_products(raw["products"], run_date), "dim_products", db)
     silver.write_silver(silver.fact_transactions(raw["txn_lines"], run_date), "fact_transactions", db)
     saved = {n: read_table(spark, f"{db}.{n}") for n in SILVER_TABLES[:4]}
-    enriched = silver.fact_enriched(saved["fact_transactions"], saved["dim_customers"], saved["dim_countries"], saved["dim_products"])
-    silver.write_ranking(silver.product_ranking(silver.sales_by_product_exact(enriched)), db)
+    sales = silver.product_sales_exact(saved["fact_transactions"], saved["dim_customers"], saved["dim_countries"], saved["dim_products"])
+    silver.write_ranking(silver.product_ranking(sales), db)
     return table_counts(spark, db, SILVER_TABLES)
 
 

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.functions import line_amount
 from saleslake.operators import enrich, pick_first, rank_within, require, sales_totals, stamp
 from saleslake.operators.columns import STAMP_COLUMNS
 from saleslake.plans import cleaning
@@ -102,6 +103,41 @@ def sales_by_product_exact(enriched: DataFrame) -> DataFrame:
     )
 
 
+def customer_country(customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """CustomerNo → CountryName (NULL when the country is unknown) from the cleaned dimensions."""
+    cust = _unstamped(customers).select("CustomerNo", "CountryID")
+    ctry = _unstamped(countries).select("CountryID", "CountryName")
+    return cust.join(ctry, "CountryID", "left").select("CustomerNo", "CountryName")
+
+
+def product_sales_exact(fact: DataFrame, customers: DataFrame, countries: DataFrame, products: DataFrame) -> DataFrame:
+    """``sales_by_product_exact`` computed by aggregating before the dimension joins.
+
+    Lines are first summed per (CustomerNo, ProductNo), combined in every map
+    task, so the joins move one row per customer and product instead of one
+    per line, and a hot customer is reduced before any shuffle. Exact decimal
+    sums add up to the same totals.
+    """
+    per_pair = _unstamped(fact).groupBy("CustomerNo", "ProductNo").agg(
+        F.sum(line_amount("Quantity", "Price")).alias("_revenue"),
+        F.sum(F.col("Quantity").cast("bigint")).alias("total_quantity"),
+    )
+    names = _unstamped(products).select("ProductNo", "ProductName")
+    joined = per_pair.join(customer_country(customers, countries), "CustomerNo", "left").join(names, "ProductNo", "left")
+    out = joined.groupBy("CountryName", "ProductNo", "ProductName").agg(
+        F.sum("_revenue").alias("_revenue"), F.sum("total_quantity").alias("total_quantity")
+    )
+    return out.select(
+        "CountryName", "ProductNo", "ProductName", F.col("_revenue").cast("double").alias("total_sales"), "total_quantity", "_revenue"
+    )
+
+
+def product_sales_from(spark: SparkSession, root: str) -> DataFrame:
+    """``product_sales_exact`` built lazily from the raw tables in ``root``."""
+    t = silver_tables(spark, root)
+    return product_sales_exact(t["fact_transactions"], t["dim_customers"], t["dim_countries"], t["dim_products"])
+
+
 def sales_by_product(enriched: DataFrame) -> DataFrame:
     """Revenue (exact decimal sum, as double) and units per country and product; NULL is a group."""
     return sales_by_product_exact(enriched).drop("_revenue")
@@ -181,12 +217,12 @@ def fact_enriched_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_product_job(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and units per country and product over all clean lines (lazy)."""
-    return sales_by_product(enriched_from(spark, root))
+    return product_sales_from(spark, root).drop("_revenue")
 
 
 def product_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     """Ranks products per country and stores the ranking as ``silver.product_ranking``."""
-    return write_ranking(product_ranking(sales_by_product_exact(enriched_from(spark, root))))
+    return write_ranking(product_ranking(product_sales_from(spark, root)))
 
 
 # ----------------------------------------------------------------------------
