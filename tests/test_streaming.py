@@ -111,3 +111,33 @@ def test_incremental_load_resumes_and_reruns_without_duplicates(spark, tiny, scr
     expected = silver.fact_transactions(load(spark, tiny, "txn_lines")).drop("year", "month", "day")
     got = sorted(tuple(r)[:6] for r in final.collect())
     assert got == sorted(tuple(r) for r in expected.collect())
+
+
+def test_snapshots_give_the_same_totals(spark, tiny, scratch):
+    from saleslake.plans import gold, silver
+    from saleslake.streaming import files
+
+    lines = load(spark, tiny, "txn_lines")
+    landing = _land(lines, f"{scratch}/landing")
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    original = files.delta_writer
+
+    def small_snapshots(path, build, keys=None, aggs=None, compact_every=32):
+        return original(path, build, keys, aggs, compact_every=3)
+
+    jobs.delta_writer = small_snapshots
+    try:
+        got = jobs.monthly_sales_merge(
+            spark, landing, out, ckpt, silver.dim_customers(load(spark, tiny, "customers")), silver.dim_countries(load(spark, tiny, "countries")),
+            max_files_per_trigger=40,
+        )
+    finally:
+        jobs.delta_writer = original
+    assert files._snapshot_ids(spark, out), "expected at least one snapshot"
+    t = silver.silver_tables(spark, tiny)
+    expected = gold.monthly_sales(t["fact_transactions"], t["dim_customers"], t["dim_countries"])
+
+    def norm(rows):
+        return sorted((r[0] or 0, r[1] or 0, r[2], round(r[3], 6), r[4]) for r in rows)
+
+    assert norm(got.collect()) == norm(expected.collect())
