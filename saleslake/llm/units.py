@@ -14,14 +14,18 @@ from collections.abc import Iterator
 SPACE = r"[^\S\x1c-\x1f]"
 OTHER = r"[\S\x1c-\x1f]"
 UNIT = re.compile(f"{SPACE}*{OTHER}+|{SPACE}+")
+WORD = re.compile(f"{OTHER}+")
 UNIT_END = re.compile(f"{OTHER}(?={SPACE})")
 
 
-def unit_blocks(text: str, most: int = 1 << 20) -> Iterator[list[str]]:
-    """All units of the text, in blocks of about ``most`` characters, so that a very long text needs little memory."""
+def unit_blocks(text: str, pattern: re.Pattern = UNIT, most: int = 1 << 20) -> Iterator[list[str]]:
+    """All units of the text, in blocks of about ``most`` characters, so that a very long text needs little memory.
+
+    ``WORD`` as the pattern gives units without their white space.
+    """
     start = 0
     while start < len(text):
         cut = UNIT_END.search(text, start + most) if len(text) - start > most else None
         end = cut.end() if cut else len(text)
-        yield UNIT.findall(text, start, end)
+        yield pattern.findall(text, start, end)
         start = end
