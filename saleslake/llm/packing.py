@@ -14,6 +14,7 @@ third of all pieces share is ranked in many tasks.
 from __future__ import annotations
 
 import heapq
+import json
 import os
 import uuid
 from collections.abc import Iterator
@@ -22,53 +23,33 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from saleslake.llm.units import unit_blocks
 from saleslake.plans.tables import load
 from saleslake.session import ship_package, work_dir
 
+# How byte-level vocabularies of this kind split text before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long, ids array<int>"
 RANK_BUCKETS = 256
 
 
-class Encoder:
-    """Token ids of whole texts as the tokenizers library gives them, remembering units seen before."""
-
-    def __init__(self, definition: str, most: int = 1_000_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-        self.most = most
-
-    def encode(self, text: str) -> np.ndarray:
-        if any(s in text for s in self.specials):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        parts = []
-        for units in unit_blocks(text):
-            unseen = list(set(units) - self.known.keys())
-            if len(self.known) + len(unseen) > self.most:
-                self.known.clear()
-                unseen = list(set(units))
-            for unit, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-                self.known[unit] = np.array(found.ids, np.uint32).tobytes()
-            parts += map(self.known.__getitem__, units)
-        return np.frombuffer(b"".join(parts), np.uint32)
-
-
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    return Encoder(definition)
+def byte_encoder(definition: str) -> tiktoken.Encoding:
+    """A fast encoder with the ids of a byte-level BPE definition in the tokenizers library's JSON format."""
+    vocabulary = json.loads(definition)["model"]["vocab"]
+    added = {t["content"]: t["id"] for t in json.loads(definition)["added_tokens"]}
+    # Byte-level vocabularies write printable Latin-1 bytes as themselves and all others as characters from U+0100 on.
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in shown)}
+    ranks = {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if token not in added}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> DataFrame:
-    """The ids of each text and ``end_id``, cut into pieces of ``size`` ids and a rest.
+    """The ids of each text, as the definition file ``tokenizer`` has them, and ``end_id``, cut into pieces of ``size`` ids and a rest.
 
     Returns doc_id, start, length, doc_tokens, ids_crc32 (of the ids as
     little-endian unsigned 32-bit numbers) and ids.
@@ -78,12 +59,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, size: int) -> Dat
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = byte_encoder(definition.value)
         for b in batches:
             rows: list[tuple] = []
             held = 0
             for doc_id, text in zip(b.column(0).to_pylist(), b.column(1)):
-                ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
+                ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     rows.append((doc_id, start, len(piece), len(ids), crc32(piece.tobytes()), piece))
