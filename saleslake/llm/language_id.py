@@ -1,24 +1,21 @@
 """Language identification by averaged hashed subword embeddings and a linear softmax.
 
-A text is the average of the embeddings of its words' subwords (letter runs
-with boundary marks, cut into 1 to 4 letters), hashed into a fixed table; a
-softmax over that average gives the language. Embeddings and softmax are
+A text is the average of the embeddings of its subwords (1 to 4 characters of a
+letter run and its boundaries), hashed into a fixed table; a softmax over that
+average gives the language. Embeddings and softmax are
 trained together by stochastic gradient descent in numpy, on a bounded sample
 of labelled rows. Part of the sample is held back to calibrate the
 probabilities and to set the score below which a prediction is rejected.
 
 Both layers are linear, so their product is one small table of subword scores.
-Executors score whole texts in Arrow batches and remember the scores of words
-they have seen, up to a fixed number of words.
+Executors score whole texts in Arrow batches.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
-from zlib import crc32
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +26,38 @@ from saleslake.plans.tables import load
 from saleslake.session import ship_package
 
 BUCKETS = 1 << 16
-LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
-
-
-def subwords(token: str) -> list[int]:
-    """Hash buckets of the 1- to 4-letter pieces of the token's letter runs; none without a letter."""
-    found = []
-    for run in LETTERS.findall(token.lower()):
-        marked = f"<{run}>"
-        found += [crc32(marked[i : i + n].encode("utf-8", "surrogatepass")) % BUCKETS for n in (1, 2, 3, 4) for i in range(len(marked) - n + 1)]
-    return found
+BLOCK = 1 << 20  # characters looked at in one go
+
+
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Whether each code point is a letter."""
+    return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
+
+
+def subword_counts(text: str) -> np.ndarray:
+    """How often each hash bucket occurs among the text's subwords; all zero without a letter."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(text), BLOCK):
+        points = np.frombuffer(f" {text[at : at + BLOCK].lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+        letter = _letters()[points]
+        points = np.where(letter, points, np.uint32(32))
+        mixed, found = np.zeros(len(points), np.uint32), []
+        for n in range(1, 5):
+            # Each value covers n characters, of which only the first and last may lie outside the letter run.
+            mixed = mixed[: len(points) - n + 1] * np.uint32(0x01000193) ^ points[n - 1 :] * np.uint32(0x9E3779B1)
+            if n == 1:
+                whole = letter
+            elif n == 2:
+                whole = letter[:-1] | letter[1:]
+            elif n == 3:
+                whole = inner = letter[1:-1]
+            else:
+                whole = inner[:-1] & inner[1:]
+            found.append((mixed[whole] ^ (mixed[whole] >> np.uint32(15))) & np.uint32(BUCKETS - 1))
+        counts += np.bincount(np.concatenate(found), minlength=BUCKETS)
+    return counts
 
 
 @dataclass
@@ -57,31 +75,6 @@ class LanguageModel:
         return e / e.sum(axis=-1, keepdims=True)
 
 
-class _Words(dict):
-    """Sum of subword scores and number of subwords of each word, computed when first seen."""
-
-    def __init__(self, model: LanguageModel, most: int = 300_000):
-        super().__init__()
-        self.scores, self.most = model.scores, most
-
-    def __missing__(self, token: str) -> np.ndarray:
-        ids = subwords(token)
-        value = np.append(self.scores[ids].sum(axis=0), len(ids)) if ids else np.zeros(self.scores.shape[1] + 1)
-        if len(self) >= self.most:
-            self.clear()
-        if len(token) <= 64:
-            self[token] = value
-        return value
-
-    def mean(self, text: str) -> np.ndarray | None:
-        """The average subword score of a whole text; None without a letter."""
-        total = np.zeros(self.scores.shape[1] + 1)
-        tokens = iter(text.split())
-        while block := list(islice(tokens, 50_000)):
-            total += np.array([self[t] for t in block]).sum(axis=0)
-        return total[:-1] / total[-1] if total[-1] else None
-
-
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
     """About ``per_language`` rows of each language, chosen by a hash of doc_id."""
     counts = labelled.groupBy("lang").count().collect()
@@ -98,9 +91,7 @@ def _features(sample: DataFrame) -> list[tuple[str, np.ndarray, np.ndarray]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
-                counts = np.zeros(BUCKETS)
-                for token in text.as_py().split():
-                    np.add.at(counts, subwords(token), 1)
+                counts = subword_counts(text.as_py())
                 ids = np.flatnonzero(counts)
                 if len(ids):
                     share = (counts[ids] / counts.sum()).astype(np.float32)
@@ -161,14 +152,15 @@ def _calibrate(model: LanguageModel, means: np.ndarray, truth: np.ndarray, most_
     model.least_score = float(next((t for t in limits if (~right[best >= t]).mean() <= most_wrong), limits[-1]))
 
 
-def _judged(texts: pa.Array, words: _Words, model: LanguageModel) -> list[tuple[str, float]]:
+def _judged(texts: pa.Array, model: LanguageModel) -> list[tuple[str, float]]:
     found = []
     for text in texts:
-        mean = words.mean(text.as_py()) if text.is_valid and model.languages else None
-        if mean is None:
+        counts = subword_counts(text.as_py() or "")
+        total = counts.sum()
+        if not total or not model.languages:
             found.append((UNKNOWN, 0.0))
         else:
-            p = model.probabilities(mean)
+            p = model.probabilities((counts / total).astype(np.float32) @ model.scores)
             found.append((model.languages[int(p.argmax())], float(p.max())))
     return found
 
@@ -185,9 +177,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed table of BUCKETS rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(shared.value)
         for b in batches:
-            found = _judged(b.column(1), words, shared.value)
+            found = _judged(b.column(1), shared.value)
             langs, scores = [f[0] for f in found], [f[1] for f in found]
             accepted = [lang != UNKNOWN and s >= shared.value.least_score for lang, s in found]
             columns = [b.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())]
@@ -204,9 +195,8 @@ def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(shared.value)
         for b in batches:
-            found = _judged(b.column(at), words, shared.value)
+            found = _judged(b.column(at), shared.value)
             yield b.filter(pa.array([lang != UNKNOWN and s >= shared.value.least_score for lang, s in found], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
