@@ -173,7 +173,7 @@ class SpeculativeBPE:
 
     def _plain(self, text: str) -> Iterator[bytes]:
         for units in unit_blocks(text, WORD):
-            unseen = list(set(units) - self.known.keys())
+            unseen = [u for u in set(units) if u not in self.known]
             if len(self.known) + len(unseen) > self.most:
                 self.known.clear()
                 unseen = list(set(units))
