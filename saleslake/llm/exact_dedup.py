@@ -29,6 +29,9 @@ from saleslake.session import checkpoint_root, work_dir
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+PARTITIONS_CONF = "spark.sql.streaming.internal.stateStore.partitions"
+# Each state partition takes some MB of disk even when nearly empty, so their number follows the entries.
+LEAST_PARTITIONS, ENTRIES_PER_PARTITION = 16, 1_000_000
 
 
 def one_space(text: Column) -> Column:
@@ -42,7 +45,9 @@ def sha256(text: Column) -> Column:
 
 def _retain(spark: SparkSession, entries: str, state: str) -> DataFrame:
     """Feeds the entry files not seen before into the state kept under ``state`` and returns the state's rows."""
-    schema = spark.read.parquet(entries).schema
+    stored = spark.read.parquet(entries)
+    schema = stored.schema
+    partitions = max(LEAST_PARTITIONS, -(-stored.count() // ENTRIES_PER_PARTITION))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row")
     folded = (
         spark.readStream.schema(schema)
@@ -50,8 +55,10 @@ def _retain(spark: SparkSession, entries: str, state: str) -> DataFrame:
         .groupBy("digest")
         .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
     )
-    before = spark.conf.get(PROVIDER_CONF, None)
-    spark.conf.set(PROVIDER_CONF, ROCKSDB)
+    settings = {PROVIDER_CONF: ROCKSDB, PARTITIONS_CONF: str(partitions)}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         query = (
             folded.writeStream.format("noop")
@@ -62,10 +69,11 @@ def _retain(spark: SparkSession, entries: str, state: str) -> DataFrame:
         )
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER_CONF)
-        else:
-            spark.conf.set(PROVIDER_CONF, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
     kept = spark.read.format("statestore").load(state)
     names = kept.schema["value"].dataType.names
     return kept.select(
