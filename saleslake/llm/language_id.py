@@ -5,7 +5,7 @@ letter run and its boundaries), hashed into a fixed table; a softmax over that
 average gives the language. Embeddings and softmax are
 trained together by stochastic gradient descent in numpy, on a bounded sample
 of labelled rows. Part of the sample is held back to calibrate the
-probabilities and to set the score below which a prediction is rejected.
+probabilities, and predictions more likely wrong than right are rejected.
 
 Both layers are linear, so their product is one small table of subword scores.
 Executors score whole texts in Arrow batches.
@@ -27,6 +27,7 @@ from saleslake.session import ship_package
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+LEAST_SCORE = 0.5  # a prediction below it is more likely wrong than right
 BLOCK = 1 << 20  # characters looked at in one go
 
 
@@ -117,8 +118,8 @@ def train(docs: DataFrame, per_language: int = 500, size: int = 16, epochs: int
     held, learned = order[::10], np.setdiff1d(order, order[::10])
     if not len(learned):
         held, learned = order[:0], order
-    vectors = rnd.normal(0, 0.1, (BUCKETS, size))
-    weights = np.zeros((size, len(languages)))
+    vectors = rnd.normal(0, 0.001, (BUCKETS, size))
+    weights = rnd.normal(0, 0.1, (size, len(languages)))
     truth = np.array([languages.index(r[0]) for r in rows], int)
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -132,24 +133,20 @@ def train(docs: DataFrame, per_language: int = 500, size: int = 16, epochs: int
             back = weights @ slope
             weights -= step * 0.1 * np.outer(mean, slope)
             vectors[ids] -= step * np.outer(share, back)
-    model = LanguageModel(languages, (vectors @ weights).astype(np.float32), 1.0, 0.0)
+    model = LanguageModel(languages, (vectors @ weights).astype(np.float32), 1.0, LEAST_SCORE)
     if len(held):
         _calibrate(model, np.array([rows[i][2] @ model.scores[rows[i][1]] for i in held]), truth[held])
     return model
 
 
-def _calibrate(model: LanguageModel, means: np.ndarray, truth: np.ndarray, most_wrong: float = 0.01) -> None:
-    """Sets the sharpness with the least log loss, then the least score at which at most ``most_wrong`` of the accepted are wrong."""
+def _calibrate(model: LanguageModel, means: np.ndarray, truth: np.ndarray) -> None:
+    """Sets the sharpness with the least log loss, so that a score is about the chance of being right."""
 
     def loss(sharpness: float) -> float:
         model.sharpness = sharpness
         return -np.log(np.maximum(model.probabilities(means)[np.arange(len(truth)), truth], 1e-9)).mean()
 
-    model.sharpness = min((0.25, 0.5, 1.0, 2.0, 4.0), key=loss)
-    p = model.probabilities(means)
-    best, right = p.max(axis=1), p.argmax(axis=1) == truth
-    limits = [0.0, *np.sort(best)]
-    model.least_score = float(next((t for t in limits if (~right[best >= t]).mean() <= most_wrong), limits[-1]))
+    model.sharpness = float(min(2.0 ** np.arange(-4, 3, 0.5), key=loss))
 
 
 def _judged(texts: pa.Array, model: LanguageModel) -> list[tuple[str, float]]:
