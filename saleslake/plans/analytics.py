@@ -129,10 +129,10 @@ def returns_by_product(lines: DataFrame) -> DataFrame:
     p = read_price("Price")
     returns = lines.where(
         F.col("TransactionNo").startswith("C") & F.col("ProductNo").isNotNull() & (q < 0) & (p > 0)
-    ).select("ProductNo", (-q).alias("_units"), p.alias("_price"))
+    ).select("ProductNo", (-q.cast("bigint")).alias("_units"), p.alias("_price"))
     return returns.groupBy(F.col("ProductNo").alias("product_no")).agg(
         F.count(F.lit(1)).alias("return_lines"),
-        F.sum(F.col("_units").cast("bigint")).alias("returned_units"),
+        F.sum("_units").alias("returned_units"),
         F.sum(line_amount("_units", "_price")).cast("double").alias("returned_value"),
     )
 

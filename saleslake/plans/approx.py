@@ -99,10 +99,16 @@ def approx_top_products(fact: DataFrame, share: float = 0.0075, counters: int =
 
 
 def stratified_line_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of clean lines (each line independently with chance ``fraction``)."""
+    """A reproducible Bernoulli sample of clean lines (each line independently with chance ``fraction``).
+
+    A hash of the seed and of the line's file and row decides, so the sample
+    does not depend on how files are split over tasks.
+    """
     t = silver.silver_tables(spark, root)
-    fact = t["fact_transactions"].select(*cleaning.FACT_COLUMNS)
-    sampled = fact.sample(withReplacement=False, fraction=fraction, seed=seed)
+    lines = load(spark, root, "txn_lines")
+    chance = F.pmod(F.xxhash64(F.lit(seed), lines["_metadata.file_name"], lines["_metadata.row_index"]), F.lit(1 << 30))
+    chosen = lines.where(chance < F.lit(int(fraction * (1 << 30))))
+    sampled = silver.fact_transactions(chosen).select(*cleaning.FACT_COLUMNS)
     enriched = silver.fact_enriched(sampled, t["dim_customers"], t["dim_countries"], t["dim_products"])
     return enriched.select("TransactionNo", "ProductNo", "CustomerNo", "Quantity", "Price", F.col("CountryName").alias("country"))
 

@@ -8,11 +8,8 @@
   merge is a single partially aggregated ``min(struct(...))`` per key, so it
   is idempotent (applying a batch twice changes nothing) and never gathers a
   hot key into one task.
-* Identity resolution: connected components of the customer–address graph by
-  iterated minimum-label propagation. Each round is two aggregations and two
-  joins; the labels are checkpointed to the shared checkpoint folder each
-  round, so the lineage stays short and a lost executor only recomputes one
-  round.
+* Identity resolution: connected components of the customers that share an
+  address, in a number of rounds that grows with the logarithm of a chain.
 """
 
 from __future__ import annotations
@@ -23,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.operators import pick_first
+from saleslake.operators.components import connected_components
 from saleslake.operators.sequence import with_neighbours
 from saleslake.plans.tables import load
 from saleslake.session import checkpoint_root
@@ -96,35 +94,22 @@ def email_address(email: Column) -> Column:
     return F.when(a != "", a)
 
 
-def resolve_identities(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def resolve_identities(customers: DataFrame) -> DataFrame:
     """Clusters customer numbers linked (transitively) by shared addresses.
 
-    Returns customer_no, cluster_id (smallest customer number of the cluster,
-    code-point order) and cluster_size; a customer without an address is alone.
+    Each customer of an address is linked with its smallest customer number;
+    the clusters are the connected components of these links, however long
+    their chains are. Returns customer_no, cluster_id (smallest customer number
+    of the cluster, code-point order) and cluster_size; a customer without an
+    address is alone.
     """
-    spark = customers.sparkSession
-    checkpoint_root(spark)
     keyed = customers.where(F.col("CustomerNo").isNotNull())
-    edges = keyed.select("CustomerNo", email_address(F.col("Email")).alias("addr")).where(F.col("addr").isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("CustomerNo").distinct().withColumn("label", F.col("CustomerNo")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        addr_label = edges.join(labels, "CustomerNo").groupBy("addr").agg(F.min("label").alias("label"))
-        proposed = edges.join(addr_label, "addr").select("CustomerNo", "label")
-        new_labels = (
-            labels.unionByName(proposed).groupBy("CustomerNo").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        )
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), "CustomerNo").where(
-            F.col("label") != F.col("_old")
-        ).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"identity resolution did not converge in {max_rounds} rounds")
-    everyone = keyed.select("CustomerNo").distinct()
-    assigned = everyone.join(labels, "CustomerNo", "left").select(
-        F.col("CustomerNo").alias("customer_no"), F.coalesce("label", "CustomerNo").alias("cluster_id")
+    holders = keyed.select("CustomerNo", email_address(F.col("Email")).alias("addr")).where(F.col("addr").isNotNull()).distinct()
+    first = holders.groupBy("addr").agg(F.min("CustomerNo").alias("first_no"))
+    clusters = connected_components(holders.join(first, "addr"), "CustomerNo", "first_no")
+    everyone = keyed.select(F.col("CustomerNo").alias("node")).distinct()
+    assigned = everyone.join(clusters, "node", "left").select(
+        F.col("node").alias("customer_no"), F.coalesce("component", "node").alias("cluster_id")
     )
     sizes = assigned.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
     return assigned.join(sizes, "cluster_id").select("customer_no", "cluster_id", "cluster_size")

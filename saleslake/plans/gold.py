@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions import line_amount, parse_mdy
-from saleslake.operators import keep_top, rename
+from saleslake.operators import keep_top, rename, top_k
 from saleslake.operators.columns import STAMP_COLUMNS
 from saleslake.plans import cleaning, silver
 from saleslake.sources import read_table, save_table, write_jdbc
@@ -125,8 +125,8 @@ def gold_customer_lifetime_value_job(spark: SparkSession, root: str) -> DataFram
 
 
 def top_products_lazy(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """The top-products mart computed without writing anything."""
-    return top_products(silver.product_ranking(silver.product_sales_from(spark, root)), k)
+    """The top-products mart computed without writing anything, ranking only what can reach the top."""
+    return top_products(top_k(silver.product_sales_from(spark, root), ["CountryName"], "_revenue", k), k)
 
 
 def monthly_sales_lazy(spark: SparkSession, root: str) -> DataFrame:

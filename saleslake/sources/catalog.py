@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,7 +25,9 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None) -> None:
     """Replaces a managed table (definition and rows), partitioned by ``partition_by``.
 
-    The database part of ``name`` is created first when missing.
+    The database part of ``name`` is created first when missing. Files that a
+    stopped run left in the table's folder are not touched: the table then gets
+    a folder of its own beside them.
     """
     spark = df.sparkSession
     if "." in name:
@@ -31,7 +35,14 @@ def save_table(df: DataFrame, name: str, partition_by: Sequence[str] = (), locat
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    try:
+        writer.saveAsTable(name)
+    except PySparkException as error:
+        if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        database, _, table = name.rpartition(".")
+        home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+        writer.option("path", f"{home}/{table}-{uuid.uuid4().hex}").saveAsTable(name)
 
 
 def insert_overwrite(df: DataFrame, name: str, partition_by: Sequence[str] = (), location: str | None = None) -> None:
