@@ -8,7 +8,7 @@ all new words of a batch are tested together in numpy, and only words with a
 failing seam are merged exactly.
 
 A tokenizer definition in the tokenizers library's JSON format is used as it
-is; that library still normalises and splits new words.
+is; that library normalises and splits new words and does the exact merging.
 """
 
 from __future__ import annotations
@@ -17,9 +17,12 @@ import heapq
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,17 +67,19 @@ class SpeculativeBPE:
         size = max([*self.ids.values(), *self.specials.values()]) + 1
         self.rank = np.full(size, -1, np.int64)
         self.left, self.right = np.arange(size), np.arange(size)
-        self.proposed: dict[str, int] = {}
+        self.length = np.zeros(size, np.int64)
+        self.proposed = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for (a, b), (rank, made) in self.merges.items():
             if self.rank[made] < 0:
                 self.rank[made], self.left[made], self.right[made] = rank, a, b
         for token, i in self.ids.items():
             whole, last = self._merged(token)
             if whole == [i]:
-                self.proposed[token] = i
+                self.proposed.add_word(token, i)
+                self.length[i] = len(token)
                 if last:
                     self.rank[i], self.left[i], self.right[i] = self.merges[last][0], *last
-        self.longest = max(map(len, self.proposed), default=1)
+        self.proposed.make_automaton()
         keys = np.array([a * size + b for a, b in self.merges], np.int64)
         order = np.argsort(keys)
         self.pair_keys, self.pair_ranks = keys[order], np.array([r for r, _ in self.merges.values()], np.int64)[order]
@@ -111,19 +116,13 @@ class SpeculativeBPE:
                     heapq.heappush(queue, (found[0], k, (symbols[k], symbols[after[k]]), found[1]))
         return [s for s in symbols if s >= 0], last
 
-    def _proposal(self, word: str) -> list[int] | None:
-        """The longest token at each position; None if the word can't be covered so."""
-        found, at = [], 0
-        while at < len(word):
-            for end in range(min(len(word), at + self.longest), at, -1):
-                token = self.proposed.get(word[at:end])
-                if token is not None:
-                    found.append(token)
-                    at = end
-                    break
-            else:
-                return None
-        return found
+    def _proposals(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The longest token at each position of all words in a row, each token's word, and which words they cover."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        found = np.fromiter(chain.from_iterable(self.proposed.iter_long("".join(words))), np.int64).reshape(-1, 2)
+        tokens, owner = found[:, 1], np.searchsorted(np.cumsum(sizes), found[:, 0], side="right")
+        covered = np.bincount(owner, self.length[tokens], len(words))
+        return tokens, owner, covered == sizes - (not self.suffix)
 
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging the text of a[i] followed by that of b[i] gives just these two tokens.
@@ -149,35 +148,45 @@ class SpeculativeBPE:
             taken_b[y], b[y] = self.rank[b[y]], self.left[b[y]]
         return good
 
+    def _exact(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.removesuffix(END))]
+
     def words(self, words: list[str]) -> list[list[int]]:
         """Token ids of words that end with their end mark."""
-        found = [self._proposal(w) for w in words]
-        sizes = np.array([len(f) if f else 0 for f in found], np.int64)
-        flat = np.array([t for f in found if f for t in f], np.int64)
-        owner = np.repeat(np.arange(len(words)), sizes)
+        if not words:
+            return []
+        tokens, owner, good = self._proposals(words)
         seam = np.flatnonzero(owner[1:] == owner[:-1])
-        failing = set(owner[seam[~self.compatible(flat[seam], flat[seam + 1])]].tolist()) if len(seam) else set()
-        return [self._merged(w)[0] if f is None or i in failing else f for i, (w, f) in enumerate(zip(words, found))]
-
-    def _learn(self, unseen: list[str]) -> None:
-        normalise, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        words, owners = [], []
-        for i, unit in enumerate(unseen):
-            for word, _ in split.pre_tokenize_str(normalise.normalize_str(unit) if normalise else unit):
-                words.append(word + (END if self.suffix else ""))
-                owners.append(i)
-        found: list[list[int]] = [[] for _ in unseen]
-        for i, ids in zip(owners, self.words(words)):
-            found[i] += ids
-        self.known.update((u, np.array(f, np.int32).tobytes()) for u, f in zip(unseen, found))
+        good[owner[seam[~self.compatible(tokens[seam], tokens[seam + 1])]]] = False
+        ends = np.searchsorted(owner, np.arange(len(words) + 1)).tolist()
+        flat = tokens.tolist()
+        return [flat[ends[i] : ends[i + 1]] if fits else self._exact(words[i]) for i, fits in enumerate(good.tolist())]
+
+    def learn(self, texts: Iterable[str]) -> None:
+        """Encodes the units of the texts that are not known yet, all at once."""
+        units = {u for text in texts for block in unit_blocks(text, WORD) for u in block}
+        unseen = [u for u in units if u not in self.known]
+        if len(self.known) + len(unseen) > self.most:
+            self.known.clear()
+            unseen = list(units)
+        if not unseen:
+            return
+        # Neither normalising nor splitting reaches over a space.
+        joined = " ".join(unseen)
+        if self.tokenizer.normalizer:
+            joined = self.tokenizer.normalizer.normalize_str(joined)
+        starts = np.cumsum([0, *(len(u) + 1 for u in joined.split(" "))])
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(joined)
+        owners = np.searchsorted(starts, [at for _, (at, _) in split], side="right") - 1
+        found = [array("i") for _ in starts[1:]]
+        for i, ids in zip(owners.tolist(), self.words([word + END for word, _ in split])):
+            found[i].extend(ids)
+        self.known.update((u, ids.tobytes()) for u, ids in zip(unseen, found, strict=True))
 
     def _plain(self, text: str) -> Iterator[bytes]:
         for units in unit_blocks(text, WORD):
-            unseen = [u for u in set(units) if u not in self.known]
-            if len(self.known) + len(unseen) > self.most:
-                self.known.clear()
-                unseen = list(set(units))
-            self._learn(unseen)
+            if not all(map(self.known.__contains__, units)):
+                self.learn([" ".join(units)])
             yield from map(self.known.__getitem__, units)
 
     def encode(self, text: str) -> np.ndarray:
@@ -222,7 +231,9 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
         for b in batches:
             for at in range(0, len(b), 500):
                 part = b.slice(at, 500)
-                found = [coder.encode(t.as_py() or "") for t in part.column(1)]
+                texts = [t or "" for t in part.column(1).to_pylist()]
+                coder.learn(texts)
+                found = [coder.encode(t) for t in texts]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], ["doc_id", "ids"])

@@ -45,7 +45,7 @@ def test_random_words(coder, library):
 
 def test_most_words_need_no_merging(coder, monkeypatch):
     merged = []
-    monkeypatch.setattr(coder, "_merged", lambda w, f=coder._merged: merged.append(w) or f(w))
+    monkeypatch.setattr(coder, "_exact", lambda w, f=coder._exact: merged.append(w) or f(w))
     words = "the quick brown fox jumps over a lazy dog while people watch from their windows".split()
     coder.words([w + bpe.END for w in words])
     assert len(merged) <= len(words) // 4
