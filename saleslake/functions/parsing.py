@@ -22,8 +22,8 @@ MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
-# Exact decimal used for money; Quantity × this type fits decimal(35, 8).
-MONEY_DECIMAL = "decimal(24,8)"
+# Exact decimal used for money: the widest whose product with a quantity still keeps all eight digits.
+MONEY_DECIMAL = "decimal(27,8)"
 
 
 def _col(c: str | Column) -> Column:

@@ -323,7 +323,7 @@ FROM active a JOIN firsts f USING (CustomerNo) GROUP BY 1, 2
 RETURNS_BY_PRODUCT_SQL = cleaning.with_base(
     """
 SELECT ProductNo AS product_no, count(*) AS return_lines, CAST(sum(-q) AS BIGINT) AS returned_units,
-  CAST(sum(CAST(-q AS DECIMAL(10,0)) * CAST(p AS DECIMAL(24,8))) AS DOUBLE) AS returned_value
+  CAST(sum(CAST(-q AS DECIMAL(10,0)) * CAST(p AS DECIMAL(27,8))) AS DOUBLE) AS returned_value
 FROM valued WHERE TransactionNo LIKE 'C%' AND ProductNo IS NOT NULL AND q < 0 AND p > 0 GROUP BY ProductNo
 """
 )

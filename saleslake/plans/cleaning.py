@@ -108,7 +108,7 @@ fact AS (
   SELECT TransactionNo, Date, ProductNo, CustomerNo, q AS Quantity, p AS Price, arrived_at,
     CASE WHEN regexp_matches(Date, '^\d{1,2}/\d{1,2}/\d{4}$')
          THEN CAST(TRY_STRPTIME(Date, '%m/%d/%Y') AS DATE) END AS sale_date,
-    CAST(q AS DECIMAL(10,0)) * CAST(p AS DECIMAL(24,8)) AS amount
+    CAST(q AS DECIMAL(10,0)) * CAST(p AS DECIMAL(27,8)) AS amount
   FROM classified WHERE reason IS NULL
 ),
 dim_countries AS (

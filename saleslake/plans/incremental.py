@@ -4,7 +4,9 @@ Batches are folders named by arrival date. A run loads, in one Spark job,
 every batch newer than the last one recorded, writes the clean lines
 partitioned by arrival date replacing only those partitions, and then records
 the newest loaded date. Re-running replaces the same partitions (no
-duplicates); a run stopped before recording is simply repeated.
+duplicates); a run stopped before recording is simply repeated. Each loaded day
+also gets one row of nulls in the table's files, so that a day that has no
+clean line any more is replaced too; ``loaded_lines`` reads the table without them.
 """
 
 from __future__ import annotations
@@ -35,6 +37,11 @@ def last_loaded(spark: SparkSession, control_path: str) -> dt.date | None:
     return row[0] if row else None
 
 
+def loaded_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean lines loaded so far, with their arrival date."""
+    return spark.read.parquet(table_path).where(F.col("Quantity").isNotNull()).select(*cleaning.FACT_COLUMNS, "arrival_date")
+
+
 def load_batches(
     spark: SparkSession, batches: Mapping[dt.date, str], table_path: str, control_path: str, reload: bool = False
 ) -> DataFrame:
@@ -44,6 +51,7 @@ def load_batches(
     if todo:
         lines = spark.read.schema(TXN_SCHEMA).parquet(*[batches[d] for d in todo])
         clean = cleaning.clean_lines(lines, keep=["arrived_at"]).withColumn("arrival_date", utc_date("arrived_at")).drop("arrived_at")
-        write_parquet(clean, table_path, ["arrival_date"], keep_history=True)
+        days = spark.createDataFrame([(d,) for d in todo], StructType([StructField("arrival_date", DateType())]))
+        write_parquet(clean.unionByName(days, allowMissingColumns=True), table_path, ["arrival_date"], keep_history=True)
         spark.createDataFrame([(todo[-1],)], CONTROL_SCHEMA).write.mode("overwrite").parquet(control_path)
-    return spark.read.parquet(table_path).select(*cleaning.FACT_COLUMNS, "arrival_date")
+    return loaded_lines(spark, table_path)

@@ -45,3 +45,11 @@ def test_sample_does_not_depend_on_file_splits(spark, sf):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert samples[0] == samples[1] and samples[0]
+
+
+def test_very_high_prices_are_summed(spark):
+    from saleslake.operators.aggregates import sales_totals
+
+    lines = spark.createDataFrame([("a", 2147483647, 1e17), ("a", 1, 0.5)], "k string, Quantity int, Price double")
+    (row,) = sales_totals(lines, ["k"]).collect()
+    assert row.total_sales == 2147483647 * 1e17

@@ -113,6 +113,35 @@ def test_incremental_load_resumes_and_reruns_without_duplicates(spark, tiny, scr
     assert got == sorted(tuple(r) for r in expected.collect())
 
 
+def test_reloaded_day_without_clean_lines_is_emptied(spark, scratch):
+    from saleslake.plans import incremental
+
+    def batch(name, day, quantity):
+        line = ("1", "1/2/2023", "P", "C", quantity, "2.5", dt.datetime(2023, 1, day, 12))
+        spark.createDataFrame([line], TXN_SCHEMA).write.parquet(f"{scratch}/{name}")
+        return f"{scratch}/{name}"
+
+    table, control = f"{scratch}/fact", f"{scratch}/control"
+    days = {dt.date(2023, 1, 3): batch("a", 3, "4"), dt.date(2023, 1, 4): batch("b", 4, "5")}
+    assert incremental.load_batches(spark, days, table, control).count() == 2
+    corrected = {dt.date(2023, 1, 3): batch("c", 3, "none")}
+    left = incremental.load_batches(spark, corrected, table, control, reload=True).collect()
+    assert [(r.Quantity, r.arrival_date) for r in left] == [(5, dt.date(2023, 1, 4))]
+
+
+def test_split_holds_each_line_once_after_a_restart(spark, tiny, scratch):
+    from saleslake.plans import silver
+
+    lines = load(spark, tiny, "txn_lines")
+    places = f"{scratch}/clean", f"{scratch}/rejected", f"{scratch}/ckpt"
+    jobs.quarantine_split(spark, _land(lines, f"{scratch}/landing", dt.date(2022, 6, 1)), *places)
+    clean, rejected = jobs.quarantine_split(spark, _land(lines, f"{scratch}/landing"), *places)
+    expected = silver.fact_transactions(lines).drop("year", "month", "day")
+    assert clean.columns == expected.columns
+    assert sorted(map(tuple, clean.collect())) == sorted(map(tuple, expected.collect()))
+    assert rejected.count() == lines.count() - expected.count()
+
+
 def test_snapshots_give_the_same_totals(spark, tiny, scratch):
     from saleslake.plans import gold, silver
     from saleslake.streaming import files
