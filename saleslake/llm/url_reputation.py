@@ -4,9 +4,10 @@ Explicit rules come first. Every other page is judged by its host: the labelled
 outcomes of a host's pages are few, so its rate of bad pages is shrunk towards
 that of its registered domain, the domain's towards its suffix, and the
 suffix's towards all pages. Each level is a beta-binomial model whose strength
-is estimated from how much the rates on that level truly differ. A host is
-blocked if even the lower posterior bound of its rate is too high, so that
-little evidence never blocks.
+is estimated from how much the rates on that level truly differ. Most hosts have
+no labelled pages; they are expected to be like the nearest level that has some.
+A host is blocked if even the lower posterior bound of its rate is too high, so
+that little evidence never blocks.
 
 Only built-in functions run. Outcomes are counted per host before any join, and
 the judged pages join one row per host.
@@ -29,8 +30,8 @@ RULES = (
     ("block", "net/fr/"),
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-# Public suffixes of two labels under which anyone can register a domain.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "net.au", "co.nz", "co.jp", "com.br", "com.cn", "co.in", "co.za")
+# Public suffixes of two labels, such as co.uk, under which anyone can register a domain.
+TWO_LABEL_SUFFIX = r"^(ac|co|com|edu|gov|ne|net|or|org)\.[a-z]{2}$"
 
 
 def _after_scheme(url: Column) -> Column:
@@ -61,10 +62,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 
 
 def _domain_and_suffix(host: Column) -> tuple[Column, Column]:
-    labels = F.split(host, r"\.")
+    """Registered domain and public suffix, without user and port; an IPv4 address is its own domain and suffix."""
+    name = F.regexp_replace(host, r"^.*@|\.?(:\d*)?$", "")
+    labels = F.split(name, r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.size(labels) - n + 1, F.lit(1)), n), ".")
-    two = last(2).isin(*TWO_LABEL_SUFFIXES)
-    return F.when(two, last(3)).otherwise(last(2)), F.when(two, last(2)).otherwise(last(1))
+    address, two = name.rlike(r"^\d+(\.\d+){3}$"), last(2).rlike(TWO_LABEL_SUFFIX)
+    return F.when(address, name).when(two, last(3)).otherwise(last(2)), F.when(address, name).when(two, last(2)).otherwise(last(1))
 
 
 def _strength(groups: DataFrame, parent: str | None = None) -> float:
@@ -92,31 +95,43 @@ def _strength(groups: DataFrame, parent: str | None = None) -> float:
     return min(1000.0, max(2.0, 1 / shared - 1)) if shared > 0.001 else 1000.0
 
 
+def _levels(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Outcomes summed by host, by registered domain and by suffix."""
+    domain, suffix = _domain_and_suffix(F.col("host"))
+    sums = [F.sum("n").alias("n"), F.sum("k").alias("k")]
+    hosts = outcomes.groupBy("host").agg(*sums).withColumns({"domain": domain, "suffix": suffix})
+    domains = hosts.groupBy("suffix", "domain").agg(*sums)
+    return hosts, domains, domains.groupBy("suffix").agg(*sums)
+
+
 def host_reputation(outcomes: DataFrame, deviations: float = 2.0) -> DataFrame:
     """Rate of bad pages of each host and its lower posterior bound.
 
     ``outcomes`` has columns host, n (labelled pages) and k (bad ones); hosts
-    may repeat. Returns host, bad_rate and least_bad_rate, which lies
-    ``deviations`` posterior standard deviations lower.
+    may repeat. A host whose n is 0 gets the rate of its registered domain, or
+    else of its suffix or of all pages, and a bound that also allows for how
+    uncertain that rate is. Returns host, bad_rate and least_bad_rate, which
+    lies ``deviations`` posterior standard deviations lower; both are null if
+    no page at all is labelled.
     """
-    domain, suffix = _domain_and_suffix(F.col("host"))
-    sums = [F.sum("n").alias("n"), F.sum("k").alias("k")]
-    hosts = outcomes.groupBy("host").agg(*sums).where("n > 0").withColumns({"domain": domain, "suffix": suffix})
-    domains = hosts.groupBy("suffix", "domain").agg(*sums)
-    suffixes = domains.groupBy("suffix").agg(*sums)
-    overall = suffixes.agg(*sums).first()
+    hosts, domains, suffixes = _levels(outcomes)
+    known_hosts, known_domains, known_suffixes = _levels(outcomes.where("n > 0"))
+    overall = known_suffixes.agg(F.sum("n").alias("n"), F.sum("k").alias("k")).first()
     if not overall.n:
-        return hosts.select("host", F.lit(0.0).alias("bad_rate"), F.lit(0.0).alias("least_bad_rate"))
+        unknown = F.lit(None).cast("double")
+        return hosts.select("host", unknown.alias("bad_rate"), unknown.alias("least_bad_rate"))
 
-    def shrunk(prior: Column, strength: float) -> Column:
-        return (F.col("k") + strength * prior) / (F.col("n") + strength)
+    def rated(groups: DataFrame, level: str, prior: Column, prior_variance: Column, strength: float) -> DataFrame:
+        rate = (F.col("k") + strength * prior) / (F.col("n") + strength)
+        inherited = F.when(F.col("n") == 0, prior_variance).otherwise(0.0)
+        own = F.col(f"{level}_rate") * (1 - F.col(f"{level}_rate")) / (F.col("n") + strength + 1)
+        return groups.withColumn(f"{level}_rate", rate).withColumn(f"{level}_variance", own + inherited)
 
-    top = suffixes.select("suffix", shrunk(F.lit(overall.k / overall.n), _strength(suffixes)).alias("suffix_rate"))
-    middle = domains.join(top, "suffix").select("domain", "suffix", shrunk(F.col("suffix_rate"), _strength(domains, "suffix")).alias("domain_rate"))
-    strength = _strength(hosts, "domain")
-    rated = hosts.join(middle, ["domain", "suffix"]).withColumn("bad_rate", shrunk(F.col("domain_rate"), strength))
-    spread = F.sqrt(F.col("bad_rate") * (1 - F.col("bad_rate")) / (F.col("n") + strength + 1))
-    return rated.select("host", "bad_rate", F.greatest(F.lit(0.0), F.col("bad_rate") - deviations * spread).alias("least_bad_rate"))
+    top = rated(suffixes, "suffix", F.lit(overall.k / overall.n), F.lit(0.0), _strength(known_suffixes)).drop("n", "k")
+    middle = rated(domains.join(top, "suffix"), "domain", F.col("suffix_rate"), F.col("suffix_variance"), _strength(known_domains, "suffix")).drop("n", "k")
+    found = rated(hosts.join(middle, ["domain", "suffix"]), "host", F.col("domain_rate"), F.col("domain_variance"), _strength(known_hosts, "domain"))
+    least = F.greatest(F.lit(0.0), F.col("host_rate") - deviations * F.sqrt("host_variance"))
+    return found.select("host", F.col("host_rate").alias("bad_rate"), least.alias("least_bad_rate"))
 
 
 def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]] = RULES, most_bad: float = 0.5) -> DataFrame:
@@ -125,14 +140,16 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[tuple[str, str]
     ``outcomes`` has columns url and bad (0 or 1; null is ignored), one row per
     labelled page. The longest fitting rule decides; without one, a page is
     blocked if the lower bound of its host's rate of bad pages exceeds
-    ``most_bad``. Hosts without labelled pages, and urls that are null or have
-    no ``://``, are allowed then.
+    ``most_bad``. Hosts without labelled pages are judged by their registered
+    domain, their suffix or all pages, whichever is the nearest with labelled
+    ones. Urls that are null or have no ``://`` are allowed then.
 
     Returns page_id, host, path, rule, verdict, bad_rate and least_bad_rate.
     """
     host, path = host_and_path(F.col("url"))
     counts = outcomes.where("bad is not null").groupBy(host.alias("host")).agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("k"))
-    rated = host_reputation(counts)
+    asked = pages.select(host.alias("host"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("k")).where("host != ''").distinct()
+    rated = host_reputation(counts.unionByName(asked))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     judged = pages.select("page_id", host.alias("host"), path.alias("path")).join(rated, "host", "left")
     own = F.when(F.col("least_bad_rate") > most_bad, "block").otherwise("allow")

@@ -42,3 +42,29 @@ def test_bad_hosts_are_blocked_and_thin_evidence_is_not(spark):
     assert {r.page_id: r.rule for r in got}[7] == "com/" and {r.page_id: r.rule for r in got}[8] is None
     assert {r.verdict for r in urls.judge(pages, known.limit(0)).collect()} == {"allow"}
     assert urls.judge(pages.limit(0), known).collect() == []
+
+
+def test_hosts_without_labelled_pages_follow_the_nearest_known_level(spark):
+    # Made-up outcomes: all of bad.org and of the suffix zip is bad, all else is fine; thin.org has one bad page.
+    outcomes = [(f"http://h{i % 5}.bad.org/{i}", 1) for i in range(200)] + [(f"http://h{i % 3}.d{i % 40}.zip/{i}", 1) for i in range(400)]
+    outcomes += [(f"http://h{i % 3}.d{i % 40}.{s}/{i}", 0) for s in ("org", "co.kr", "info") for i in range(400)] + [("http://a.thin.org/", 1)]
+    outcomes += [(f"http://10.0.7.7/{i}", 1) for i in range(200)]
+    known = spark.createDataFrame(outcomes, "url string, bad int")
+    asked = {
+        "http://new.bad.org/x": "block",
+        "http://me@new.bad.org:8080/x": "block",
+        "http://new.d1.zip/": "block",
+        "http://unseen.zip/": "block",
+        "http://new.thin.org/": "allow",
+        "http://new.d1.org/": "allow",
+        "http://unseen.org/": "allow",
+        "http://unseen.co.kr/": "allow",
+        "http://10.0.7.7/": "block",
+        "http://10.9.7.7/": "allow",
+        "http://unseen.dev/": "allow",
+        "no scheme": "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate(asked)), "page_id long, url string")
+    got = {r.page_id: r for r in urls.judge(pages, known, rules=()).collect()}
+    assert {u: got[i].verdict for i, u in enumerate(asked)} == asked
+    assert [u for i, u in enumerate(asked) if got[i].bad_rate is None] == ["no scheme"]
