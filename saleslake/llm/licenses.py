@@ -5,8 +5,8 @@ any license template. Document frequencies of these words over the whole corpus
 say which are rare. In each text the rarest words of a template are looked up
 first; a place of a word minus its place in the template is where the template
 would start, and intersecting these starts word by word leaves the places where
-the mandatory key phrase stands in full. The rest of the template only has to
-agree in most of its weight.
+the mandatory key phrase stands in full. Each such place gives the license's
+label; how much of the rest of the template agrees only changes the score.
 
 Only built-in functions run, each row on its own: no text or place is shuffled.
 """
@@ -74,15 +74,15 @@ def _places(hits: Column, code: int, codes: int, offset: int) -> Column:
     return F.transform(mine, lambda h: (h - code) / codes - offset).cast("array<long>")
 
 
-def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES, least_share: float = 0.6) -> DataFrame:
+def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES) -> DataFrame:
     """Finds licenses in every row of ``docs`` (columns doc_id and text; others are ignored).
 
     Returns doc_id, n_words, n_base (places of all ``phrases``), first_word and
     last_word (the least and greatest such place, words from 0; else null),
-    base_labels (of the phrases), labels (also of the ``notices`` that agree in
-    at least ``least_share`` of their words' weight) and score, the greatest
-    share of a found template that agrees, else 0. Case of A-Z is ignored. A
-    null text equals an empty one: no words and no labels.
+    base_labels (of the phrases), labels (also of the ``notices`` whose key
+    phrase occurs) and score, the greatest share of a found template's weight
+    that agrees, else 0. Case of A-Z is ignored. A null text equals an empty
+    one: no words and no labels.
     """
     checkpoint_root(docs.sparkSession)
     templates = [*phrases, *notices]
@@ -121,8 +121,8 @@ def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tupl
     shared = placed.select("*", *[c.alias(f"share_{label}") for label, c in shares.items()])
     base = [t.label for t in phrases]
 
-    def labels(of: list[str], least: float) -> Column:
-        names = F.array(*[F.when(F.col(f"`share_{n}`") > least, F.lit(n)) for n in of])
+    def labels(of: list[str]) -> Column:
+        names = F.array(*[F.when(F.size(f"`at_{n}`") > 0, F.lit(n)) for n in of])
         return F.array_join(F.array_sort(F.array_distinct(F.array_compact(names))), ",")
 
     places = F.flatten(F.array(*[F.col(f"`at_{n}`") for n in base]))
@@ -132,8 +132,8 @@ def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tupl
         F.size(places).cast("long").alias("n_base"),
         F.array_min(places).alias("first_word"),
         F.array_max(places).alias("last_word"),
-        labels(base, 0.0).alias("base_labels"),
-        labels([t.label for t in templates], least_share).alias("labels"),
+        labels(base).alias("base_labels"),
+        labels([t.label for t in templates]).alias("labels"),
         F.greatest(*[F.col(f"`share_{t.label}`") for t in templates]).alias("score"),
     )
 

@@ -40,3 +40,12 @@ def test_odd_rows(spark):
     assert [(r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows] == [_slow(t) for t in texts]
     assert rows[-1].labels == "bsd" and rows[-1].base_labels == ""
     assert licenses.scan(docs.limit(0)).collect() == []
+
+
+def test_key_phrase_alone_gives_the_label(spark):
+    """Whatever the corpus: here "licensed", "under" and "nc" are rare or common."""
+    texts = ["CC BY-NC 4.0", "CC BY-ND 4.0", "Licensed under CC BY-ND 4.0", "Apache License, Version 2.0", "cc by"]
+    for others in (["by nc nd sa version 2"] * 50, ["licensed under the"] * 50):
+        docs = spark.createDataFrame(list(enumerate(texts + others)), "doc_id long, text string")
+        rows = sorted(licenses.scan(docs).collect())[: len(texts)]
+        assert [r.labels for r in rows] == ["cc-by,cc-by-nc", "cc-by,cc-by-nd", "cc-by,cc-by-nd", "apache,apache-2.0", "cc-by"]
