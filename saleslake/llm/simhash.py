@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from saleslake.operators.components import connected_components
 from saleslake.plans.tables import load
@@ -51,16 +52,17 @@ def fingerprint(text: str | None, width: int) -> int:
 
 
 def with_fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, fingerprint as a signed long) of each row."""
+    """The rows of ``docs`` with the fingerprint, as a signed long, in place of the text."""
     ship_package(docs.sparkSession)
+    others = docs.drop("text")
+    names = [*others.columns, "fingerprint"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = np.array([fingerprint(t.as_py(), width) for t in b.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(found)], ["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), width) for t in b.column(len(names) - 1)], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(found)], names)
 
-    source = docs.select(F.col("doc_id").cast("long"), "text")
-    return source.mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select(*others.columns, "text").mapInArrow(run, StructType([*others.schema, StructField("fingerprint", LongType())]))
 
 
 class BKTree:
@@ -191,6 +193,17 @@ def near_links(prints: DataFrame, radius: int, cell: int = 2048) -> DataFrame:
     return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "src long, dst long")
 
 
+def _firsts(marked: DataFrame, place: Column, radius: int) -> DataFrame:
+    """(fingerprint, first) of each fingerprint in ``marked``: the least ``place`` of all rows in its component."""
+    distinct = marked.groupBy("fingerprint").agg(F.min(place).alias("least")).checkpoint()
+    nodes = connected_components(near_links(distinct, radius))
+    rooted = distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("component", "fingerprint")
+    )
+    named = rooted.groupBy("root").agg(F.min("least").alias("first"))
+    return rooted.select("fingerprint", "root").join(named, "root").select("fingerprint", "first")
+
+
 def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
     """(doc_id, fingerprint, component_id) of each row of ``docs`` (columns doc_id and text; others are ignored).
 
@@ -202,21 +215,26 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFra
     no rows.
     """
     checkpoint_root(docs.sparkSession)
-    marked = with_fingerprints(docs, width).checkpoint()
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")).checkpoint()
-    nodes = connected_components(near_links(distinct, radius))
-    rooted = distinct.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
-        "root", F.coalesce("component", "fingerprint")
-    )
-    named = rooted.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    classes = rooted.select("fingerprint", "root").join(named, "root").select("fingerprint", "component_id")
-    return marked.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    marked = with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), width).checkpoint()
+    firsts = _firsts(marked, F.col("doc_id"), radius)
+    return marked.join(firsts, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose doc_id names their component; rows without a doc_id always stay."""
-    named = near_duplicates(docs, width, radius).select("doc_id", "component_id").where("doc_id != component_id").select("doc_id")
-    return docs.join(named.distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of ``docs`` for each component, with all its columns.
+
+    ``docs`` comes straight from Parquet files, which tell its rows apart by
+    file and position even if a doc_id repeats or is null. The row with the
+    smallest doc_id stays, of equal doc_ids the first by file and position; a
+    null doc_id comes last.
+    """
+    checkpoint_root(docs.sparkSession)
+    file, row = docs["_metadata.file_path"], docs["_metadata.row_index"]
+    marked = with_fingerprints(docs.select("doc_id", "text", file.alias("file"), row.alias("row")), width).checkpoint()
+    firsts = _firsts(marked, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row"), radius)
+    surplus = (F.col("file") != F.col("first.file")) | (F.col("row") != F.col("first.row"))
+    dropped = marked.join(firsts, "fingerprint").where(surplus).select(F.col("file").alias("_file"), F.col("row").alias("_row"))
+    return docs.join(dropped, (file == dropped["_file"]) & (row == dropped["_row"]), "left_anti")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

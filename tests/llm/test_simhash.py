@@ -45,15 +45,25 @@ def test_documents_match_brute_force(spark, sf):
     assert sorted(map(tuple, simhash.simhash_groups(spark, sf).collect())) == _slow_groups(rows)
 
 
-def test_odd_rows(spark):
+def test_odd_rows(spark, scratch):
     rows = [(4, None), (3, ""), (7, " \n"), (1, "One"), (2, "one"), (5, "one two"), (6, "x " * 70_000), (6, "x " * 70_000), (8, "é É")]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, fingerprint int")
     got = simhash.near_duplicates(docs).select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")), "component_id")
     assert sorted(map(tuple, got.collect())) == _slow_groups(rows)
-    assert sorted(r.doc_id for r in simhash.one_per_group(docs).select("doc_id").collect()) == [1, 3, 5, 6, 6, 8]
+    docs.write.parquet(f"{scratch}/docs")
+    assert sorted(r.doc_id for r in simhash.one_per_group(spark.read.parquet(f"{scratch}/docs")).collect()) == [1, 3, 5, 6, 8]
     assert simhash.near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_one_row_stays_per_group_if_ids_repeat_or_are_missing(spark, scratch):
+    copied, other, nameless = "one two three four", "quite another text of its own", "a text that nobody gave a number"
+    rows = [(2, copied), (1, copied), (2, other), (None, copied), (None, nameless), (None, nameless), (1, copied)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{scratch}/docs")
+    kept = simhash.one_per_group(spark.read.parquet(f"{scratch}/docs"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, copied), (2, other), (None, nameless)]
+
+
 @pytest.mark.parametrize("cell", [7, 2048])
 def test_trees_of_any_size_link_the_same(spark, cell):
     """Made-up fingerprints: chains of small changes around a few centres, and noise."""
