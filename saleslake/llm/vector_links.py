@@ -5,7 +5,8 @@ shards of bounded size; each shard builds a hierarchical navigable small-world
 graph, and every vector of the label searches every shard of it. A search is a
 beam over the graph that then spreads over all that is near enough. Beams widen
 until an audit, which compares a sample of the searching vectors with the whole
-shard, finds enough of the true links. Links count only if the cosine in double
+shard, finds enough of the true links. Where few of the sample have any, slightly
+turned copies of the shard's own vectors are audited as well. Links count only if the cosine in double
 precision reaches the threshold.
 
 Identical vectors are one node with a count, so a third of all rows may hold the
@@ -177,20 +178,57 @@ def _linked(graph: SmallWorld, tree: np.ndarray, queries: np.ndarray, least: flo
     return np.concatenate([np.empty(0, np.int64), *(f[0] for f in found)]), np.concatenate([np.empty(0, np.int64), *(f[1] for f in found)])
 
 
+def _spread(vectors: np.ndarray, n: int) -> np.ndarray:
+    """At most ``n`` of the vectors, evenly spread."""
+    return vectors[np.unique(np.linspace(0, len(vectors) - 1, min(n, len(vectors))).astype(int))]
+
+
+def _turned(vectors: np.ndarray, least: float, seed: int = 7) -> np.ndarray:
+    """Each unit vector turned in a random direction; the cosines with the originals lie evenly between ``least`` and 1."""
+    cosine = least + (1 - least) * (np.arange(len(vectors))[:, None] + 0.5) / len(vectors)
+    aside = np.random.default_rng(seed).normal(size=vectors.shape)
+    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    turned = cosine * vectors + np.sqrt(1 - cosine**2) * aside
+    return turned / np.linalg.norm(turned, axis=1, keepdims=True)
+
+
+def _true_links(queries: np.ndarray, tree: np.ndarray, least: float) -> np.ndarray:
+    """Whether each query links with each vector of the shard, by comparing all; links with itself are left out."""
+    cosines = queries @ tree.T
+    return (cosines >= least) & (cosines < 1 - 1e-12)
+
+
+def _recall(graph: SmallWorld, tree: np.ndarray, queries: np.ndarray, true: np.ndarray, least: float, beam: int) -> float:
+    """The share of its true links that a query finds, averaged over the queries that have any."""
+    total = true.sum(axis=1)
+    if not total.any():
+        return 1.0
+    q, t = _linked(graph, tree, queries, least, beam)
+    hits = np.bincount(q, weights=true[q, t], minlength=len(queries))
+    return float((hits[total > 0] / total[total > 0]).mean())
+
+
 def audited_links(tree: np.ndarray, queries: np.ndarray, least: float, recall: float = 0.98, audits: int = 200) -> tuple[np.ndarray, np.ndarray, float]:
     """Pairs of ``queries`` with the shard ``tree`` (unit vectors, double precision), and the audited share found.
 
-    The beam doubles until ``audits`` evenly spread queries find at least
-    ``recall`` of the links that comparing them with the whole shard gives.
+    The beam doubles until ``audits`` evenly spread queries find on average at
+    least ``recall`` of the links that comparing them with the whole shard
+    gives. Turned copies of the shard's vectors make up for queries without
+    links; they have to reach ``recall`` on their own.
     """
     graph = SmallWorld(tree)
-    sample = np.unique(np.linspace(0, len(queries) - 1, min(audits, len(queries))).astype(int))
-    truth = int((queries[sample] @ tree.T >= least).sum())
+    asked = _spread(queries, audits)
+    samples = [(asked, _true_links(asked, tree, least))]
+    lacking = audits - int(samples[0][1].any(axis=1).sum())
+    if lacking:
+        turned = _turned(_spread(tree, lacking), least)
+        samples.append((turned, _true_links(turned, tree, least)))
     beam = 32
     while True:
-        found = len(_linked(graph, tree, queries[sample], least, beam)[0])
-        if found >= recall * truth or beam >= len(tree):
-            return *_linked(graph, tree, queries, least, beam), found / truth if truth else 1.0
+        share = min(_recall(graph, tree, asked, true, least, beam) for asked, true in samples)
+        if share >= recall or beam >= len(tree):
+            return *_linked(graph, tree, queries, least, beam), share
         beam *= 2
 
 

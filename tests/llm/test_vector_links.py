@@ -59,3 +59,21 @@ def test_stored_embeddings(spark, data_root):
     got = vector_links.embedding_groups(spark, root).select("vec_id", "n_links", "component_id").collect()
     assert sorted(map(tuple, got)) == _slow([tuple(r) for r in table])
     assert vector_links.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet").limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("within", [True, False])
+def test_audit_notices_missed_links_where_few_exist(monkeypatch, within):
+    """Made-up vectors with a single near pair, and a graph whose narrow beams find only identical vectors."""
+
+    class Narrow(vector_links.SmallWorld):
+        def within(self, queries, beam, least):
+            return super().within(queries, beam, least if beam >= 128 else 0.9999)
+
+    monkeypatch.setattr(vector_links, "SmallWorld", Narrow)
+    rnd = np.random.default_rng(4)
+    tree, others = rnd.normal(size=(2, 1000, 32))
+    queries = tree if within else others
+    queries[501] = tree[7] + rnd.normal(size=32) * 0.05
+    tree, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (tree, queries))
+    q, t, share = vector_links.audited_links(tree, queries, 0.93)
+    assert (501, 7) in set(zip(q.tolist(), t.tolist())) and share >= 0.98
