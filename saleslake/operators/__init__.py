@@ -21,7 +21,7 @@ from saleslake.operators.columns import (
     with_constants,
 )
 from saleslake.operators.distribution import cached, spread
-from saleslake.operators.joins import enrich, lookup
+from saleslake.operators.joins import enrich, frequent_keys, spread_join
 from saleslake.operators.ordering import first_rows, paginate, sort_keys
 from saleslake.operators.ranking import keep_top, rank_within, top_k
 from saleslake.operators.sets import replicate, union_all, union_by_name
@@ -33,12 +33,13 @@ __all__ = [
     "distinct_count",
     "drop",
     "enrich",
+    "frequent_keys",
     "first_rows",
     "flatten",
     "keep_matched",
     "keep_positive",
     "keep_top",
-    "lookup",
+    "spread_join",
     "order_key",
     "paginate",
     "pick_first",

@@ -4,9 +4,9 @@ Alternates two star steps until nothing changes: the large step hangs every
 greater neighbour of a node on the smallest node it knows, the small step does
 the same for the node and its lesser neighbours. The number of rounds grows
 with the logarithm of the longest path, not with its length. Every step is a
-partially aggregated minimum per node and a join, so a node with very many
-neighbours is combined in the map tasks and its join can be split; the edges
-are checkpointed each round, so a lost executor costs one round at most.
+partially aggregated minimum per node and a join that deals the links of a node
+with very many neighbours over all tasks; the edges are checkpointed each
+round, so a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -14,13 +14,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saleslake.operators.joins import spread_join
 from saleslake.session import checkpoint_root
 
 
-def _star(pairs: DataFrame, greater_only: bool) -> DataFrame:
-    """Hangs the neighbours ``v`` of each node ``u`` on the least of ``u`` and its neighbours."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("least_v")).select("u", F.least("u", "least_v").alias("root"))
-    hung = pairs.join(least, "u")
+def _star(pairs: DataFrame, greater_only: bool, busy: int) -> DataFrame:
+    """Hangs the neighbours ``v`` of each node ``u`` on the least of ``u`` and its neighbours.
+
+    A node with more than ``busy`` neighbours is dealt over all tasks.
+    """
+    near = pairs.groupBy("u").agg(F.min("v").alias("least_v"), F.count(F.lit(1)).alias("n"))
+    least = near.select("u", F.least("u", "least_v").alias("root"))
+    hung = spread_join(pairs, least, "u", "inner", near.where(F.col("n") > busy).select("u"))
     if greater_only:
         return hung.where("v > u").select(F.col("v").alias("u"), F.col("root").alias("v"))
     own = least.where("u != root").select("u", F.col("root").alias("v"))
@@ -44,8 +49,10 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
         if mark == state or mark[0] == 0:
             break
         state = mark
+        # Nodes above an average task's share of the links: fewer than there are tasks.
+        busy = 2 * mark[0] // int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        outer = _star(both, greater_only=True)
-        links = _star(outer, greater_only=False).distinct().checkpoint()
+        outer = _star(both, greater_only=True, busy=busy)
+        links = _star(outer, greater_only=False, busy=busy).distinct().checkpoint()
     roots = links.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

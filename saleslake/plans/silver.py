@@ -85,14 +85,10 @@ def fact_enriched(fact: DataFrame, customers: DataFrame, countries: DataFrame, p
     Inputs are the cleaned tables, each unique on its key, so left joins
     neither lose nor repeat lines.
     """
-    joined = enrich(
-        _unstamped(fact).select(*cleaning.FACT_COLUMNS),
-        [
-            (_unstamped(customers).select("CustomerNo", *CUSTOMER_ATTRIBUTES), "CustomerNo"),
-            (_unstamped(countries).select("CountryID", "CountryName"), "CountryID"),
-            (_unstamped(products).select("ProductNo", "ProductName"), "ProductNo"),
-        ],
-    )
+    places = _unstamped(countries).select("CountryID", "CountryName")
+    buyers = _unstamped(customers).select("CustomerNo", *CUSTOMER_ATTRIBUTES).join(places, "CountryID", "left")
+    names = _unstamped(products).select("ProductNo", "ProductName")
+    joined = enrich(_unstamped(fact).select(*cleaning.FACT_COLUMNS), [(buyers, "CustomerNo"), (names, "ProductNo")])
     return joined.select(*ENRICHED_COLUMNS)
 
 
