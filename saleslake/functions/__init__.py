@@ -1,13 +1,12 @@
 """Scalar Column functions: strict parsing of raw text, money arithmetic, strings."""
 
+from saleslake.functions.money import added, revenue
 from saleslake.functions.parsing import (
     MDY_PATTERN,
-    MONEY_DECIMAL,
     NUMBER_PATTERN,
     element,
     is_finite,
     join_parts,
-    line_amount,
     midpoint,
     parse_mdy,
     read_number,
@@ -19,17 +18,17 @@ from saleslake.functions.parsing import (
 
 __all__ = [
     "MDY_PATTERN",
-    "MONEY_DECIMAL",
     "NUMBER_PATTERN",
+    "added",
     "element",
     "is_finite",
     "join_parts",
-    "line_amount",
     "midpoint",
     "parse_mdy",
     "read_number",
     "read_price",
     "read_quantity",
+    "revenue",
     "token",
     "utc_date",
 ]

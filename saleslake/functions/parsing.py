@@ -22,9 +22,6 @@ MDY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}$"
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
-# Exact decimal used for money: the widest whose product with a quantity still keeps all eight digits.
-MONEY_DECIMAL = "decimal(27,8)"
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -93,11 +90,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def line_amount(quantity: str | Column, price: str | Column) -> Column:
-    """Exact line revenue: quantity × unit price, in decimal."""
-    return _col(quantity).cast("decimal(10,0)") * _col(price).cast(MONEY_DECIMAL)
-
-
 def midpoint(low: str | Column, high: str | Column) -> Column:
     """(low + high) / 2; NULL if either bound is NULL."""
     return (_col(low) + _col(high)) / F.lit(2.0)

@@ -13,19 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StructType, TimestampNTZType, TimestampType
 
-from saleslake.functions import line_amount
+from saleslake.functions import revenue
 
 
 def sales_totals(df: DataFrame, keys: Sequence[str | Column], quantity: str = "Quantity", price: str = "Price") -> DataFrame:
-    """Per group: exact revenue (decimal, as ``_revenue``) and ``total_quantity``.
+    """Per group: exact revenue (as ``_revenue``) and ``total_quantity``.
 
     NULL is a group in every key. ``total_sales`` is the revenue as double;
     ``_revenue`` keeps the exact sum for ranking and is dropped by callers.
     """
     return df.groupBy(*keys).agg(
-        F.sum(line_amount(quantity, price)).alias("_revenue"),
+        revenue(quantity, price).alias("_revenue"),
         F.sum(F.col(quantity).cast("bigint")).alias("total_quantity"),
-    ).withColumn("total_sales", F.col("_revenue").cast("double"))
+    ).withColumn("total_sales", F.col("_revenue.value"))
 
 
 def sales_by_period(df: DataFrame, date: Column, grain: str, keys: Sequence[str | Column] = ()) -> DataFrame:

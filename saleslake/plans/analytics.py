@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.functions import line_amount, parse_mdy, read_price, read_quantity
+from saleslake.functions import added, parse_mdy, read_price, read_quantity, revenue
 from saleslake.operators import top_k
 from saleslake.operators.sequence import with_neighbours
 from saleslake.plans import cleaning, gold, silver
@@ -23,7 +23,7 @@ AS_OF = dt.date(2024, 1, 1)
 
 
 def _revenue(alias: str = "total_sales") -> F.Column:
-    return F.sum(line_amount("Quantity", "Price")).cast("double").alias(alias)
+    return revenue()["value"].alias(alias)
 
 
 def _units(alias: str = "total_quantity") -> F.Column:
@@ -50,11 +50,11 @@ def sales_by_country(fact: DataFrame, customers: DataFrame, countries: DataFrame
     distinct counts are then taken over those much fewer rows.
     """
     per_order = fact.groupBy("CustomerNo", "TransactionNo").agg(
-        F.sum(line_amount("Quantity", "Price")).alias("_revenue"), F.sum(F.col("Quantity").cast("bigint")).alias("_units")
+        revenue().alias("_revenue"), F.sum(F.col("Quantity").cast("bigint")).alias("_units")
     )
     joined = per_order.join(silver.customer_country(customers, countries), "CustomerNo", "left")
     return joined.groupBy(F.col("CountryName").alias("country")).agg(
-        F.sum("_revenue").cast("double").alias("total_sales"),
+        added("_revenue")["value"].alias("total_sales"),
         F.sum("_units").alias("total_quantity"),
         F.count_distinct("TransactionNo").alias("orders"),
         F.count_distinct("CustomerNo").alias("customers"),
@@ -133,7 +133,7 @@ def returns_by_product(lines: DataFrame) -> DataFrame:
     return returns.groupBy(F.col("ProductNo").alias("product_no")).agg(
         F.count(F.lit(1)).alias("return_lines"),
         F.sum("_units").alias("returned_units"),
-        F.sum(line_amount("_units", "_price")).cast("double").alias("returned_value"),
+        revenue("_units", "_price")["value"].alias("returned_value"),
     )
 
 
@@ -144,18 +144,18 @@ def product_price_range(fact: DataFrame) -> DataFrame:
         F.min("Price").alias("min_price"),
         F.max("Price").alias("max_price"),
         F.count_distinct("Price").alias("distinct_prices"),
-        F.sum(line_amount("Quantity", "Price")).alias("_revenue"),
+        revenue().alias("_revenue"),
         _units("_units"),
     )
     return agg.select(
         "product_no", "lines", "min_price", "max_price", "distinct_prices",
-        (F.col("_revenue").cast("double") / F.col("_units").cast("double")).alias("mean_price"),
+        (F.col("_revenue.value") / F.col("_units").cast("double")).alias("mean_price"),
     )
 
 
 def customer_spend(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Exact revenue per (country, customer): lines summed per customer before the country lookup."""
-    per_customer = fact.groupBy("CustomerNo").agg(F.sum(line_amount("Quantity", "Price")).alias("_revenue"))
+    per_customer = fact.groupBy("CustomerNo").agg(revenue().alias("_revenue"))
     joined = per_customer.join(silver.customer_country(customers, countries), "CustomerNo", "left")
     return joined.select(F.col("CountryName").alias("country"), F.col("CustomerNo").alias("customer_no"), "_revenue")
 
@@ -167,7 +167,7 @@ def top_customers_per_country(spend: DataFrame, k: int = 10) -> DataFrame:
     own top ``k`` per country before the shuffle.
     """
     top = top_k(spend, ["country"], "_revenue", k)
-    return top.select("country", "customer_no", F.col("_revenue").cast("double").alias("total_sales"), "rank")
+    return top.select("country", "customer_no", F.col("_revenue.value").alias("total_sales"), "rank")
 
 
 def monthly_sales_change(monthly: DataFrame) -> DataFrame:

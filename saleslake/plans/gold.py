@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.functions import line_amount, parse_mdy
+from saleslake.functions import added, parse_mdy, revenue
 from saleslake.operators import keep_top, rename, top_k
 from saleslake.operators.columns import STAMP_COLUMNS
 from saleslake.plans import cleaning, silver
@@ -34,8 +34,8 @@ def top_products(ranking: DataFrame, k: int = 5) -> DataFrame:
     return named.select("country", "product_no", "product_name", "total_sales", "total_quantity", "rank")
 
 
-def _known_country_periods(fact: DataFrame, customers: DataFrame, countries: DataFrame, grain: str) -> DataFrame:
-    """Revenue and units per sale period and known country.
+def known_country_periods(fact: DataFrame, customers: DataFrame, countries: DataFrame, grain: str) -> DataFrame:
+    """``revenue`` (exact) and units per sale period (grain 'year' or 'month') and known country.
 
     Lines are summed per (customer, period) first, so the customer lookup
     joins one row per customer and period, not one per line; customers whose
@@ -46,24 +46,26 @@ def _known_country_periods(fact: DataFrame, customers: DataFrame, countries: Dat
     if grain == "month":
         periods.append(F.month("_sale_date").cast("int").alias("month"))
     per_customer = d.groupBy("CustomerNo", *periods).agg(
-        F.sum(line_amount("Quantity", "Price")).alias("_revenue"), F.sum(F.col("Quantity").cast("bigint")).alias("_units")
+        revenue().alias("_revenue"), F.sum(F.col("Quantity").cast("bigint")).alias("_units")
     )
     known = per_customer.join(silver.customer_country(customers, countries), "CustomerNo").where(F.col("CountryName").isNotNull())
     keys = ["year", "month"] if grain == "month" else ["year"]
-    out = known.groupBy(*keys, F.col("CountryName").alias("country")).agg(
-        F.sum("_revenue").cast("double").alias("total_sales"), F.sum("_units").alias("total_quantity")
-    )
-    return out.select(*keys, "country", "total_sales", "total_quantity")
+    return known.groupBy(*keys, F.col("CountryName").alias("country")).agg(added("_revenue").alias("revenue"), F.sum("_units").alias("total_quantity"))
+
+
+def _with_total_sales(totals: DataFrame) -> DataFrame:
+    keys = totals.columns[:-2]
+    return totals.select(*keys, F.col("revenue.value").alias("total_sales"), "total_quantity")
 
 
 def sales_country_year(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue and units per sale year and known country; an unparsed date is a NULL year."""
-    return _known_country_periods(fact, customers, countries, "year")
+    return _with_total_sales(known_country_periods(fact, customers, countries, "year"))
 
 
 def monthly_sales(fact: DataFrame, customers: DataFrame, countries: DataFrame) -> DataFrame:
     """Revenue and units per sale month and known country; months without sales have no row."""
-    return _known_country_periods(fact, customers, countries, "month")
+    return _with_total_sales(known_country_periods(fact, customers, countries, "month"))
 
 
 def customer_lifetime_value(fact: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def customer_lifetime_value(fact: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("TransactionNo").alias("total_orders"),
             F.sum(F.col("Quantity").cast("bigint")).alias("total_quantity"),
-            F.sum(line_amount("Quantity", "Price")).cast("double").alias("total_sales"),
+            revenue()["value"].alias("total_sales"),
         )
     )
 

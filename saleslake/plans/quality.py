@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from saleslake.functions import line_amount, parse_mdy, utc_date
+from saleslake.functions import parse_mdy, revenue, utc_date
 from saleslake.operators import paginate
 from saleslake.plans import cleaning, gold, silver
 from saleslake.plans.tables import load
@@ -135,7 +135,7 @@ def revenue_reconciliation(
     lifetime: DataFrame,
 ) -> DataFrame:
     """Checks that silver and the marts agree on row counts, revenue and units (1e-9 relative)."""
-    revenue = fact.agg(F.sum(line_amount("Quantity", "Price")).alias("v"))
+    total = fact.agg(revenue()["value"].alias("v"))
     units = fact.agg(F.sum(F.col("Quantity").cast("bigint")).alias("v"))
     life_rev = lifetime.agg(F.sum("total_sales").alias("v"))
     year_rev = yearly.agg(F.sum("total_sales").alias("v"))
@@ -144,8 +144,8 @@ def revenue_reconciliation(
     ).agg(F.sum("a").alias("v"))
     checks = [
         _check("enriched_rows", enriched.agg(F.count(F.lit(1)).alias("v")), fact.agg(F.count(F.lit(1)).alias("v"))),
-        _check("ranking_revenue", ranking.agg(F.sum("total_sales").alias("v")), revenue),
-        _check("lifetime_revenue", life_rev, revenue),
+        _check("ranking_revenue", ranking.agg(F.sum("total_sales").alias("v")), total),
+        _check("lifetime_revenue", life_rev, total),
         _check("monthly_vs_yearly", monthly.agg(F.sum("total_sales").alias("v")), year_rev),
         _check("unknown_country_revenue", unknown, sales.where(F.col("CountryName").isNull()).agg(F.coalesce(F.sum("total_sales"), F.lit(0.0)).alias("v"))),
         _check("lifetime_units", lifetime.agg(F.sum("total_quantity").alias("v")), units),

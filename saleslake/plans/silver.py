@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.functions import line_amount
+from saleslake.functions import added, revenue
 from saleslake.operators import enrich, pick_first, rank_within, require, sales_totals, stamp
 from saleslake.operators.columns import STAMP_COLUMNS
 from saleslake.plans import cleaning
@@ -115,16 +115,16 @@ def product_sales_exact(fact: DataFrame, customers: DataFrame, countries: DataFr
     sums add up to the same totals.
     """
     per_pair = _unstamped(fact).groupBy("CustomerNo", "ProductNo").agg(
-        F.sum(line_amount("Quantity", "Price")).alias("_revenue"),
+        revenue().alias("_revenue"),
         F.sum(F.col("Quantity").cast("bigint")).alias("total_quantity"),
     )
     names = _unstamped(products).select("ProductNo", "ProductName")
     joined = per_pair.join(customer_country(customers, countries), "CustomerNo", "left").join(names, "ProductNo", "left")
     out = joined.groupBy("CountryName", "ProductNo", "ProductName").agg(
-        F.sum("_revenue").alias("_revenue"), F.sum("total_quantity").alias("total_quantity")
+        added("_revenue").alias("_revenue"), F.sum("total_quantity").alias("total_quantity")
     )
     return out.select(
-        "CountryName", "ProductNo", "ProductName", F.col("_revenue").cast("double").alias("total_sales"), "total_quantity", "_revenue"
+        "CountryName", "ProductNo", "ProductName", F.col("_revenue.value").alias("total_sales"), "total_quantity", "_revenue"
     )
 
 

@@ -142,31 +142,39 @@ def test_split_holds_each_line_once_after_a_restart(spark, tiny, scratch):
     assert rejected.count() == lines.count() - expected.count()
 
 
-def test_snapshots_give_the_same_totals(spark, tiny, scratch):
+def test_monthly_mart_merges_batches_after_a_restart(spark, tiny, scratch):
     from saleslake.plans import gold, silver
-    from saleslake.streaming import files
 
     lines = load(spark, tiny, "txn_lines")
-    landing = _land(lines, f"{scratch}/landing")
-    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    original = files.delta_writer
-
-    def small_snapshots(path, build, keys=None, aggs=None, compact_every=32):
-        return original(path, build, keys, aggs, compact_every=3)
-
-    jobs.delta_writer = small_snapshots
-    try:
-        got = jobs.monthly_sales_merge(
-            spark, landing, out, ckpt, silver.dim_customers(load(spark, tiny, "customers")), silver.dim_countries(load(spark, tiny, "countries")),
-            max_files_per_trigger=40,
-        )
-    finally:
-        jobs.delta_writer = original
-    assert files._snapshot_ids(spark, out), "expected at least one snapshot"
     t = silver.silver_tables(spark, tiny)
+    places = f"{scratch}/out", f"{scratch}/ckpt", t["dim_customers"], t["dim_countries"], 40
+    jobs.monthly_sales_merge(spark, _land(lines, f"{scratch}/landing", dt.date(2022, 6, 1)), *places)
+    got = jobs.monthly_sales_merge(spark, _land(lines, f"{scratch}/landing"), *places)
     expected = gold.monthly_sales(t["fact_transactions"], t["dim_customers"], t["dim_countries"])
 
     def norm(rows):
         return sorted((r[0] or 0, r[1] or 0, r[2], round(r[3], 6), r[4]) for r in rows)
 
     assert norm(got.collect()) == norm(expected.collect())
+
+
+def test_a_batch_stopped_halfway_is_merged_once(spark, scratch):
+    """The second batch is stopped when only one partition is stored, and then runs again, twice."""
+    from saleslake.streaming.totals import merge_totals, read_totals
+
+    path = f"{scratch}/totals"
+    merge = merge_totals(path, lambda b: b, ["k"], {"n": F.sum, "top": F.max}, F.col("k") % 3)
+    first, second = ([(k, k + i, i) for k in range(i, 7)] for i in (0, 2))
+    frames = [spark.createDataFrame(rows, "k int, n long, top int") for rows in (first, second)]
+    assert read_totals(spark, path) is None
+    merge(frames[0], 0)
+    merge(frames[1].where("k % 3 = 1"), 1)
+    for _ in range(2):
+        merge(frames[1], 1)
+        want = {k: (k + (k + 2 if k >= 2 else 0), 2 if k >= 2 else 0) for k in range(7)}
+        assert {r.k: (r.n, r.top) for r in read_totals(spark, path).collect()} == want
+    merge(frames[0].limit(0), 2)
+    for batch in range(3, 7):
+        merge(frames[0].where("k = 0"), batch)
+    assert read_totals(spark, path).count() == 7
+    assert len(glob.glob(f"{path}/part=*/place=*")) <= 6
