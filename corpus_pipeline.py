@@ -16,7 +16,10 @@ from saleslake.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter and those whose language the model can't tell."""
+    """Drops documents without a letter and those whose language the model can't tell.
+
+    If no document has a language label, all those with letters stay.
+    """
     return language_id.identified(docs, language_id.train(docs))
 
 

@@ -4,7 +4,7 @@ A shuffle join sends all rows of a key to one task, and adaptive execution can
 divide such a task only if neither side was aggregated before the join. Here
 the frequent keys are known beforehand: they come from a summary of bounded
 size. Their rows are dealt over all tasks by a second join key, and the few
-matching rows of the other side are repeated once per task. Rows without a key
+matching rows of the other side are repeated for each part. Rows without a key
 are dealt out likewise; they match nothing.
 
 No join forces a broadcast of a lookup table: dimensions grow with the data,
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_KEYS = 10_000  # keys that the summary counts at a time
+DEALS = 16  # parts of a frequent key for each task, so that tasks get about as many
 
 _DEAL = "_deal"
 _FREQUENT = "_frequent"
@@ -51,9 +52,10 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
     if how not in ("left", "inner"):
         raise ValueError(f"a {how} join would repeat unmatched rows")
     tasks = _tasks(left)
+    deals = DEALS * tasks
     marks = F.broadcast((frequent_keys(left, key) if frequent is None else frequent).select(key, F.lit(True).alias(_FREQUENT)))
-    dealt = F.when(F.col(_FREQUENT) | F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(tasks)).cast("int")).otherwise(0)
-    copies = F.when(F.col(_FREQUENT), F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(F.lit(0)))
+    dealt = F.when(F.col(_FREQUENT) | F.col(key).isNull(), F.pmod(F.xxhash64(*left.columns), F.lit(deals)).cast("int")).otherwise(0)
+    copies = F.when(F.col(_FREQUENT), F.sequence(F.lit(0), F.lit(deals - 1))).otherwise(F.array(F.lit(0)))
     a = left.join(marks, key, "left").withColumn(_DEAL, dealt).drop(_FREQUENT)
     b = right.join(marks, key, "left").withColumn(_DEAL, F.explode(copies)).drop(_FREQUENT)
     return a.join(b, [key, _DEAL], how).drop(_DEAL)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from saleslake.session import checkpoint_root
+
 
 def sort_key(column: str, descending: bool = False) -> Column:
     """One sort key with PostgreSQL NULL placement."""
@@ -48,6 +50,24 @@ def paginate(df: DataFrame, order: Sequence[str | tuple[str, bool]], page: int =
     return numbered.select(position, *df.columns)
 
 
+def number_rows(df: DataFrame, order: Sequence[str | tuple[str, bool]], position: str = "position") -> DataFrame:
+    """All rows with their place in ``order``, from 1, without one task sorting them all.
+
+    Rows are range-partitioned and sorted within partitions; a partition's
+    first place follows from the sizes of those before it, one number each.
+    ``order`` must be a total order.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = sort_keys(order)
+    # The generated id holds the partition above its 33rd bit and the row's place in the partition below.
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    placed = placed.withColumn("_partition", F.shiftright("_id", 33))
+    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = placed.groupBy("_partition").agg(F.count(F.lit(1)).alias("_rows")).select("_partition", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    numbered = placed.join(F.broadcast(firsts), "_partition")
+    return numbered.select((F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1).alias(position), *df.columns)
+
+
 def first_rows(df: DataFrame, n: int = 5, order: Sequence[str | tuple[str, bool]] | None = None) -> DataFrame:
     """The first ``n`` rows of ``order`` (any ``n`` rows when no order is given)."""
     if order is None:

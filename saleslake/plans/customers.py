@@ -19,9 +19,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators import pick_first
+from saleslake.functions import parse_mdy
+from saleslake.operators import pick_first, spread_join
 from saleslake.operators.components import connected_components
 from saleslake.operators.sequence import with_neighbours
+from saleslake.plans import cleaning
 from saleslake.plans.tables import load
 from saleslake.session import checkpoint_root
 from saleslake.sources import insert_overwrite, read_table, save_table
@@ -35,8 +37,8 @@ def versioned_rows(customers: DataFrame) -> DataFrame:
     return customers.where(F.col("CustomerNo").isNotNull() & F.col("updated_at").isNotNull()).select(*RECORD_COLUMNS).dropDuplicates()
 
 
-def history_scd2(customers: DataFrame, partitions: int | None = None) -> DataFrame:
-    """One row per version: attributes, valid_from, valid_to (next version's start) and is_current.
+def customer_versions(customers: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per version: attributes, valid_from, valid_to (next version's start) and is_first.
 
     Rows of a customer are ordered by export time, then attributes (NULLs
     last); a row opens a version unless all four attributes equal the
@@ -53,13 +55,31 @@ def history_scd2(customers: DataFrame, partitions: int | None = None) -> DataFra
     versions = nb.where(~same).select("CustomerNo", *ATTRIBUTES, F.col("updated_at").alias("valid_from"))
     vorder = [F.col("valid_from").asc()] + [F.col(c).asc_nulls_last() for c in ATTRIBUTES]
     bounded = with_neighbours(versions, ["CustomerNo"], vorder, ["valid_from"], partitions)
-    return bounded.select(
-        "CustomerNo",
-        *ATTRIBUTES,
-        "valid_from",
-        F.col("next_valid_from").alias("valid_to"),
-        F.col("next_valid_from").isNull().alias("is_current"),
-    )
+    return bounded.select("CustomerNo", *ATTRIBUTES, "valid_from", F.col("next_valid_from").alias("valid_to"), (~F.col("has_prev")).alias("is_first"))
+
+
+def history_scd2(customers: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The type-2 history: the versions, with is_current for the last of each customer."""
+    return customer_versions(customers, partitions).drop("is_first").withColumn("is_current", F.col("valid_to").isNull())
+
+
+def fact_at_sale_date(fact: DataFrame, versions: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every fact line once, with the customer details valid on its sale date.
+
+    ``versions`` come from ``customer_versions``; those of one customer divide
+    all time between them. A version counts if it began before the end of the
+    sale date (UTC); sales before the first version get the first, lines without
+    a sale date the current one. Customers without versions give NULLs.
+    """
+    day = 86_400_000_000
+    lines = fact.select(*cleaning.FACT_COLUMNS).withColumn("_end", (F.unix_date(parse_mdy("Date")) + 1).cast("long") * day)
+    places = countries.select("CountryID", "CountryName")
+    known = versions.join(places, "CountryID", "left").withColumns({"_known": F.lit(True), "_from": F.unix_micros("valid_from"), "_to": F.unix_micros("valid_to")})
+    joined = spread_join(lines, known.drop("valid_from", "valid_to"), "CustomerNo")
+    begun = F.col("is_first") | (F.col("_from") < F.col("_end"))
+    lasting = F.col("_to").isNull() | (F.col("_to") >= F.col("_end"))
+    valid = F.when(F.col("_end").isNull(), F.col("_to").isNull()).otherwise(begun & lasting)
+    return joined.where(F.col("_known").isNull() | valid).select(*cleaning.FACT_COLUMNS, *ATTRIBUTES, "CountryName")
 
 
 LATEST_ORDER = [("updated_at", True)] + [(c, False) for c in ATTRIBUTES]
@@ -134,6 +154,14 @@ def customer_identity_resolution_job(spark: SparkSession, root: str) -> DataFram
     return resolve_identities(load(spark, root, "customers"))
 
 
+def fact_at_sale_date_job(spark: SparkSession, root: str) -> DataFrame:
+    """Clean lines with the customer details of their sale date."""
+    from saleslake.plans.silver import silver_tables
+
+    t = silver_tables(spark, root)
+    return fact_at_sale_date(t["fact_transactions"], customer_versions(load(spark, root, "customers")), t["dim_countries"])
+
+
 UPSERT_CUTOFF = dt.datetime(2023, 1, 1)
 
 
@@ -156,6 +184,20 @@ SELECT *, lead(valid_from) OVER (PARTITION BY CustomerNo ORDER BY valid_from, Fi
   Email NULLS LAST, CountryID NULLS LAST) IS NULL AS is_current
 FROM v
 """
+FACT_AT_SALE_DATE_SQL = cleaning.with_base(
+    """
+SELECT TransactionNo, Date, ProductNo, CustomerNo, Quantity, Price, FirstName, LastName, Email, CountryID, CountryName FROM (
+  SELECT f.*, h.FirstName, h.LastName, h.Email, h.CountryID, k.CountryName,
+    row_number() OVER (PARTITION BY f.line ORDER BY
+      CASE WHEN f.sale_date IS NULL OR timezone('UTC', h.valid_from) < CAST(f.sale_date + INTERVAL 1 DAY AS TIMESTAMP) THEN h.version ELSE -h.version END DESC) AS pick
+  FROM (SELECT *, row_number() OVER () AS line FROM fact) f
+  LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY CustomerNo ORDER BY valid_from, FirstName NULLS LAST, LastName NULLS LAST,
+    Email NULLS LAST, CountryID NULLS LAST) AS version FROM history) h ON f.CustomerNo = h.CustomerNo
+  LEFT JOIN dim_countries k ON h.CountryID = k.CountryID)
+WHERE pick = 1
+""",
+    f"history AS ({CUSTOMER_HISTORY_SCD2_SQL})",
+)
 CUSTOMER_UPSERT_SQL = """
 SELECT CustomerNo, FirstName, LastName, Email, CountryID, updated_at FROM (
   SELECT *, row_number() OVER (PARTITION BY CustomerNo ORDER BY updated_at DESC, FirstName NULLS LAST,

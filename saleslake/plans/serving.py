@@ -9,14 +9,15 @@ mart. A page is planned as a top-N per partition, so its cost grows with
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators import paginate
+from saleslake.operators import number_rows, paginate
 from saleslake.plans import cleaning, gold, silver
 from saleslake.session import work_dir
-from saleslake.sources import read_jdbc, read_lines, to_json_records, write_jdbc
+from saleslake.sources import key_ranges, read_jdbc, read_lines, read_parquet, read_table, to_json_records, write_jdbc, write_parquet
 
 TOP_PRODUCTS_ORDER = ["rank", "country", "product_no"]
 MONTHLY_ORDER = ["year", "month", "country"]
@@ -65,15 +66,70 @@ def export_json(mart: DataFrame, path: str, key: str) -> DataFrame:
     return lines.select(F.from_json("json", f"{key} {key_type}")[key].alias(key), "json")
 
 
-def jdbc_roundtrip(mart: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Drops, recreates and loads ``table`` from the mart over JDBC, then reads it back."""
+def jdbc_roundtrip(
+    mart: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None, key: str | None = None, parts: int = 8
+) -> DataFrame:
+    """Drops, recreates and loads ``table`` from the mart over JDBC, then reads it back.
+
+    With a text column as ``key`` it is read in ``parts`` ranges at once.
+    """
     write_jdbc(mart, url, table, properties)
-    back = read_jdbc(mart.sparkSession, url, table, properties)
+    back = read_jdbc(mart.sparkSession, url, table, properties, key_ranges(mart, key, parts) if key else None)
     # Databases may report a type of their own (e.g. a CLOB for text); restore the mart's types by name.
     by_lower = {c.lower(): c for c in back.columns}
     return back.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in mart.schema.fields])
 
 
+def publish_marts(marts: Mapping[str, DataFrame], url: str, keys: Mapping[str, str], properties: Mapping[str, str] | None = None) -> DataFrame:
+    """Replaces the database table of each mart and reports rows, revenue and units read back from it.
+
+    ``keys`` names the text column by which a large mart is read in ranges.
+    """
+    reports = []
+    for name, mart in marts.items():
+        back = jdbc_roundtrip(mart, url, name, properties, keys.get(name))
+        reports.append(
+            back.agg(F.count(F.lit(1)).alias("rows"), F.sum("total_sales").alias("total_sales"), F.sum("total_quantity").alias("total_quantity")).select(
+                F.lit(name).alias("mart"), "*"
+            )
+        )
+    return reduce(DataFrame.unionByName, reports)
+
+
+# Endpoint: its mart, the order of its pages and the columns that it leaves out.
+ENDPOINTS = {
+    "top-products": ("gold_top_products", TOP_PRODUCTS_ORDER, []),
+    "monthly-sales": ("gold_monthly_sales", MONTHLY_ORDER, ["country"]),
+    "customer-lifetime": ("gold_customer_lifetime_value", LIFETIME_ORDER, []),
+}
+
+
+def write_pages(spark: SparkSession, path: str, size: int = 10, db: str = gold.GOLD_DB) -> DataFrame:
+    """Writes every page of every endpoint from the stored marts in ``db``, replacing earlier pages at ``path``.
+
+    One row per mart row: endpoint, page, position in the page, the row's
+    totals and its record as a JSON object.
+    """
+    pages = []
+    for endpoint, (mart, order, hidden) in ENDPOINTS.items():
+        stored = read_table(spark, f"{db}.{mart}")
+        shown = [c for c in stored.columns if c not in hidden]
+        record = F.to_json(F.struct(*shown), {"ignoreNullFields": "false"})
+        at = F.col("_place") - 1
+        pages.append(
+            number_rows(stored, order, "_place").select(
+                F.lit(endpoint).alias("endpoint"),
+                (F.floor(at / size) + 1).cast("int").alias("page"),
+                (at % size + 1).cast("int").alias("position"),
+                "total_sales",
+                "total_quantity",
+                record.alias("record"),
+            )
+        )
+    write_parquet(reduce(DataFrame.unionByName, pages), path)
+    return read_parquet(spark, path)
+
+
 def jdbc_url(spark: SparkSession) -> str:
     """The JDBC URL for published marts: ``saleslake.jdbc.url``, or an in-process Derby database locally."""
     configured = spark.conf.get("saleslake.jdbc.url", None)
@@ -124,10 +180,22 @@ def export_mart_json_job(spark: SparkSession, root: str) -> DataFrame:
     return export_json(gold.customer_lifetime_value_lazy(spark, root), path, "customer_no")
 
 
+def publish_marts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes all four marts to the serving database."""
+    t = silver.silver_tables(spark, root)
+    marts = {
+        "gold_top_products": gold.top_products_lazy(spark, root),
+        "gold_sales_country_year": gold.sales_country_year(t["fact_transactions"], t["dim_customers"], t["dim_countries"]),
+        "gold_monthly_sales": gold.monthly_sales_lazy(spark, root),
+        "gold_customer_lifetime_value": gold.customer_lifetime_value_lazy(spark, root),
+    }
+    return publish_marts(marts, jdbc_url(spark), {"gold_customer_lifetime_value": "customer_no"})
+
+
 def mart_jdbc_roundtrip_job(spark: SparkSession, root: str) -> DataFrame:
     """Publishes the customer-lifetime mart over JDBC (replacing the table) and reads it back."""
     mart = gold.customer_lifetime_value_lazy(spark, root)
-    return jdbc_roundtrip(mart, jdbc_url(spark), "gold_customer_lifetime_value")
+    return jdbc_roundtrip(mart, jdbc_url(spark), "gold_customer_lifetime_value", key="customer_no")
 
 
 # ----------------------------------------------------------------------------
@@ -168,3 +236,12 @@ CHART_TOP_PRODUCTS_SQL = _page_sql(_TOP_CTE_SQL, "top", _TOP_ORDER_SQL, "product
 CHART_MONTHLY_SALES_SQL = _page_sql(gold.MONTHLY_SALES_CTE_SQL, "monthly", _MONTH_ORDER_SQL, "month, total_sales", 50)
 CHART_CUSTOMER_VALUE_SQL = _page_sql(gold.LIFETIME_CTE_SQL, "lifetime", _LIFE_ORDER_SQL, "customer_no, total_sales", 20)
 MART_JDBC_ROUNDTRIP_SQL = gold.CUSTOMER_LIFETIME_VALUE_SQL
+PUBLISH_MARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart, count(*) AS rows, sum(total_sales) AS total_sales, CAST(sum(total_quantity) AS BIGINT) AS total_quantity FROM ({sql})"
+    for name, sql in {
+        "gold_top_products": gold.TOP_PRODUCTS_SQL,
+        "gold_sales_country_year": gold.SALES_COUNTRY_YEAR_SQL,
+        "gold_monthly_sales": gold.MONTHLY_SALES_SQL,
+        "gold_customer_lifetime_value": gold.CUSTOMER_LIFETIME_VALUE_SQL,
+    }.items()
+)

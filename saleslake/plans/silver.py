@@ -17,8 +17,8 @@ from saleslake.operators import enrich, pick_first, rank_within, require, sales_
 from saleslake.operators.columns import STAMP_COLUMNS
 from saleslake.plans import cleaning
 from saleslake.plans.tables import RUN_DATE, load
-from saleslake.session import work_dir
-from saleslake.sources import insert_overwrite, read_table, save_table
+from saleslake.session import source_tag, work_dir
+from saleslake.sources import insert_overwrite, read_parquet, read_table, save_table, write_parquet
 
 SILVER_DB = "silver"
 
@@ -221,6 +221,32 @@ def product_ranking_job(spark: SparkSession, root: str) -> DataFrame:
     return write_ranking(product_ranking(product_sales_from(spark, root)))
 
 
+def store_ranking(ranking: DataFrame, path: str, run_date: dt.date) -> None:
+    """Stores the ranking of one run date, replacing only an earlier one of the same date."""
+    write_parquet(ranking.withColumn("run_date", F.lit(run_date)), path, ["run_date"], keep_history=True)
+
+
+def rank_movement(rankings: DataFrame, before: dt.date, now: dt.date) -> DataFrame:
+    """Every product of the later ranking with its earlier rank; a positive movement is a rise.
+
+    Unknown countries and unnamed products are matched like any other.
+    """
+    ranks = [F.max(F.when(F.col("run_date") == d, F.col("rank"))).alias(name) for d, name in ((before, "rank_before"), (now, "rank_now"))]
+    both = rankings.where(F.col("run_date").isin(before, now)).groupBy("CountryName", "ProductNo", "ProductName").agg(*ranks)
+    return both.where("rank_now is not null").withColumn("movement", F.col("rank_before") - F.col("rank_now"))
+
+
+def product_rank_movement_job(spark: SparkSession, root: str, before: dt.date = dt.date(2023, 12, 15), now: dt.date = RUN_DATE) -> DataFrame:
+    """Ranks the products by what had arrived before each of two dates, stores both rankings and compares them."""
+    path = work_dir(spark, "rankings", source_tag(root))
+    t = silver_tables(spark, root)
+    for run_date in (before, now):
+        arrived = load(spark, root, "txn_lines").where(F.unix_micros("arrived_at") < F.unix_date(F.lit(run_date)).cast("long") * 86_400_000_000)
+        sales = product_sales_exact(fact_transactions(arrived), t["dim_customers"], t["dim_countries"], t["dim_products"])
+        store_ranking(product_ranking(sales), path, run_date)
+    return rank_movement(read_parquet(spark, path), before, now)
+
+
 # ----------------------------------------------------------------------------
 # DuckDB SQL stating the same results, which the tests compare with for the silver jobs.
 
@@ -258,3 +284,22 @@ ranking AS (
 """
 )
 PRODUCT_RANKING_SQL = cleaning.with_base("SELECT * FROM ranking", PRODUCT_RANKING_CTE_SQL)
+
+_RANKS_ON_SQL = """
+(SELECT CountryName, ProductNo, ProductName, CAST(rank() OVER (PARTITION BY CountryName ORDER BY sum(amount) DESC) AS INTEGER) AS rank
+ FROM enriched_arrivals WHERE timezone('UTC', arrived_at) < TIMESTAMP '{}' GROUP BY CountryName, ProductNo, ProductName)
+"""
+PRODUCT_RANK_MOVEMENT_SQL = cleaning.with_base(
+    f"""
+SELECT n.CountryName, n.ProductNo, n.ProductName, b.rank AS rank_before, n.rank AS rank_now, b.rank - n.rank AS movement
+FROM {_RANKS_ON_SQL.format("2024-01-15")} n LEFT JOIN {_RANKS_ON_SQL.format("2023-12-15")} b
+ON n.CountryName IS NOT DISTINCT FROM b.CountryName AND n.ProductNo = b.ProductNo AND n.ProductName IS NOT DISTINCT FROM b.ProductName
+""",
+    """
+enriched_arrivals AS (
+  SELECT k.CountryName, f.ProductNo, p.ProductName, f.amount, f.arrived_at FROM fact f
+  LEFT JOIN dim_customers c ON f.CustomerNo = c.CustomerNo LEFT JOIN dim_countries k ON c.CountryID = k.CountryID
+  LEFT JOIN dim_products p ON f.ProductNo = p.ProductNo
+)
+""",
+)

@@ -3,12 +3,13 @@
 from saleslake.sources.catalog import ensure_database, insert_overwrite, read_table, save_table
 from saleslake.sources.export import to_json_records, write_json_lines
 from saleslake.sources.files import from_rows, read_csv, read_json, read_lines, read_parquet, write_parquet
-from saleslake.sources.jdbc import read_jdbc, write_jdbc
+from saleslake.sources.jdbc import key_ranges, read_jdbc, write_jdbc
 
 __all__ = [
     "ensure_database",
     "from_rows",
     "insert_overwrite",
+    "key_ranges",
     "read_csv",
     "read_jdbc",
     "read_json",
