@@ -186,15 +186,22 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose language the model accepts."""
+    """The rows of ``docs``, with all their columns, whose language the model accepts.
+
+    Texts that are null or have no letter go. A model that has seen no language
+    can't tell any apart and keeps all others.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     at = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = _judged(b.column(at), shared.value)
-            yield b.filter(pa.array([lang != UNKNOWN and s >= shared.value.least_score for lang, s in found], pa.bool_()))
+            if shared.value.languages:
+                kept = [lang != UNKNOWN and s >= shared.value.least_score for lang, s in _judged(b.column(at), shared.value)]
+            else:
+                kept = [subword_counts(text.as_py() or "").any() for text in b.column(at)]
+            yield b.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -3,18 +3,21 @@
 Rows are ordered by a hash of their text, so equal texts lie together. A sample
 of these keys, drawn by size, gives quantile boundaries of many more ranges
 than shards. Sizes are then measured exactly and overfull ranges subdivided: by
-text, and a text that alone fills a range (a third of all rows may share it) by
-row. The resulting cells go to the shards in order of their running size.
+text, so equal texts stay together, and only a text whose copies would overfill
+a shard (a third of all rows may share it) by row. The resulting cells go to the
+shards, the largest first, always to the emptiest one.
 
 Only built-in functions run. Text is read once; the sample, the boundaries and
-the measured ranges have a size set by the number of shards, not by the data.
+the measured cells, which the driver places, have a number set by that of the
+shards, not by the data.
 """
 
 from __future__ import annotations
 
+import heapq
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saleslake.plans.tables import load
@@ -49,13 +52,24 @@ def _boundaries(rows: DataFrame, total: int, ranges: int) -> list[int]:
     return sorted(set(found or []))
 
 
+def _homes(cells: list[Row], shards: int) -> list[tuple[int, int, int, int, int]]:
+    """Each cell with its shard and first slot: the largest goes first, always to the shard with the fewest bytes."""
+    filled = [(0, s, 0) for s in range(shards)]
+    found = []
+    for c in sorted(cells, key=lambda c: (-c.bytes, c[:3])):
+        size, home, rows = filled[0]
+        found.append((*c[:3], home, rows))
+        heapq.heapreplace(filled, (size + c.bytes, home, rows + c.n))
+    return found
+
+
 def shard(docs: DataFrame, shards: int) -> DataFrame:
     """Puts every row of ``docs`` (columns doc_id and text; others are ignored) into shards 0 to ``shards`` - 1.
 
     Returns doc_id, size (UTF-8 bytes of the text plus 16), text_crc32, shard
     and slot, the row's place in its shard, from 0 without gaps. Sizes of
-    shards differ by a few hundredths or by the largest row. Equal texts stay
-    together unless they fill a range of their own or more. A null text equals
+    shards lie within a hundredth or the largest group of the mean. Equal texts
+    stay together unless they exceed the mean size of a shard. A null text equals
     an empty one; an empty table gives no rows.
     """
     checkpoint_root(docs.sparkSession)
@@ -73,21 +87,17 @@ def shard(docs: DataFrame, shards: int) -> DataFrame:
     rows.withColumn("range", _range_of(F.col("key"), _boundaries(rows, total, ranges))).write.parquet(folder)
     ranged = docs.sparkSession.read.parquet(folder)
 
-    fair = total / ranges
+    fair, most = total / ranges, total / shards
     # The broadcast tables have at most 2 * ranges rows each, whatever the data.
     hot = ranged.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair)
-    hot = hot.select("key", F.ceil(F.col("bytes") / fair).alias("hot_parts"))
+    hot = hot.select("key", F.when(F.col("bytes") > most, F.ceil(F.col("bytes") / fair)).otherwise(1).alias("hot_parts"))
     marked = ranged.join(F.broadcast(hot), "key", "left").withColumn("own", F.when(F.col("hot_parts").isNull(), 0).otherwise(F.col("key")))
     rest = marked.where("hot_parts is null").groupBy("range").agg(F.sum("size").alias("bytes"))
     parts = rest.select("range", F.when(F.col("bytes") > 2 * fair, F.ceil(F.col("bytes") / fair)).otherwise(1).alias("parts"))
     by_row, by_text = F.pmod(F.xxhash64("row"), "hot_parts"), F.pmod(F.xxhash64("key"), "parts")
-    divided = marked.join(F.broadcast(parts), "range", "left").withColumn("part", F.coalesce(by_row, by_text))
-    cells = divided.groupBy(CELL).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(CELL)
-    middle = F.sum("bytes").over(order) - F.col("bytes") / 2
-    homes = cells.withColumn("shard", F.least(F.floor(middle * shards / total), F.lit(shards - 1)).cast("int"))
-    first = F.sum("n").over(Window.partitionBy("shard").orderBy(CELL)) - F.col("n")
-    homes = homes.select(*CELL, "shard", first.alias("first"))
+    divided = marked.join(F.broadcast(parts), "range", "left").withColumn("part", F.coalesce(by_row, by_text).cast("long"))
+    cells = divided.groupBy(CELL).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n")).collect()
+    homes = docs.sparkSession.createDataFrame(_homes(cells, shards), "range int, own long, part long, shard int, first long")
 
     within = F.row_number().over(Window.partitionBy(CELL).orderBy("key", "row")) - 1
     return (

@@ -22,3 +22,11 @@ def test_stages(spark, sf, scratch):
 def test_no_documents(spark, sf, scratch):
     spark.read.parquet(f"{sf}/documents.parquet").limit(0).write.parquet(str(scratch / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(scratch)).count() == 0
+
+
+def test_language_stage_without_labels(spark, sf):
+    """Made-up rows: nothing to learn from, so all texts with letters stay; ids repeat and are null."""
+    rows = [(1, "some words", None), (1, "some words", None), (None, "été", None), (2, None, "en"), (3, "", None), (4, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, docs, sf)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[:3], key=str)

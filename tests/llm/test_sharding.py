@@ -19,7 +19,12 @@ def _check(rows, shards):
         assert sorted(r.slot for r in members) == list(range(len(members)))
     sizes = [sum(r.size for r in by[s]) for s in range(shards)]
     fair, largest = sum(sizes) / shards, max(r.size for r in rows)
-    assert max(sizes) <= 1.03 * fair + largest and min(sizes) >= 0.97 * fair - largest
+    assert max(sizes) <= fair + largest and min(sizes) >= fair - largest
+    groups = defaultdict(list)
+    for r in rows:
+        groups[r.text_crc32, r.size].append(r)
+    for members in groups.values():
+        assert len({r.shard for r in members}) == 1 or sum(r.size for r in members) > fair
     return sizes
 
 
@@ -45,5 +50,6 @@ def test_one_text_fills_half_the_corpus(spark):
     homes = defaultdict(set)
     for r in sharding.shard(small.unionAll(small), 3).collect():
         homes[r.text_crc32].add(r.shard)
-    assert sum(len(h) > 1 for h in homes.values()) <= 3
+    # Only the two copies of the long text exceed a shard together.
+    assert [crc for crc, h in homes.items() if len(h) > 1] in ([], [crc32(b"x" * 300_000)])
     assert sharding.shard(docs.limit(0), 5).collect() == []
