@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from saleslake.llm.unions import joined
 from saleslake.operators.components import connected_components
+from saleslake.operators.joins import spread_join
 from saleslake.plans.tables import load
 from saleslake.session import checkpoint_root, ship_package
 
@@ -102,19 +104,6 @@ class BKTree:
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
-def _joined(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Labels after also linking a[i] with b[i]; each label is the least position of its component."""
-    while True:
-        ra, rb = root[a], root[b]
-        apart = ra != rb
-        if not apart.any():
-            return root
-        a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-        np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
-        while (root[root] != root).any():
-            root = root[root]
-
-
 def _cell_links(tree: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect what lies within the radius: in the tree, or between the tree and others."""
     own = len(others) == 0
@@ -123,7 +112,7 @@ def _cell_links(tree: np.ndarray, others: np.ndarray, radius: int) -> tuple[np.n
     bk, root = BKTree(tree), np.arange(len(everyone))
     for at in range(0, len(queries), SEARCH_BLOCK):
         q, node = bk.search(queries[at : at + SEARCH_BLOCK], radius)
-        root = _joined(root, q + at + offset, node)
+        root = joined(root, q + at + offset, node)
     linked = np.flatnonzero(root != np.arange(len(everyone)))
     return everyone[linked], everyone[root[linked]]
 
@@ -217,7 +206,7 @@ def near_duplicates(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFra
     checkpoint_root(docs.sparkSession)
     marked = with_fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), width).checkpoint()
     firsts = _firsts(marked, F.col("doc_id"), radius)
-    return marked.join(firsts, "fingerprint").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
+    return spread_join(marked, firsts, "fingerprint", "inner").select("doc_id", "fingerprint", F.col("first").alias("component_id"))
 
 
 def one_per_group(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame:
@@ -233,7 +222,7 @@ def one_per_group(docs: DataFrame, width: int = 3, radius: int = 3) -> DataFrame
     marked = with_fingerprints(docs.select("doc_id", "text", file.alias("file"), row.alias("row")), width).checkpoint()
     firsts = _firsts(marked, F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "file", "row"), radius)
     surplus = (F.col("file") != F.col("first.file")) | (F.col("row") != F.col("first.row"))
-    dropped = marked.join(firsts, "fingerprint").where(surplus).select(F.col("file").alias("_file"), F.col("row").alias("_row"))
+    dropped = spread_join(marked, firsts, "fingerprint", "inner").where(surplus).select(F.col("file").alias("_file"), F.col("row").alias("_row"))
     return docs.join(dropped, (file == dropped["_file"]) & (row == dropped["_row"]), "left_anti")
 
 

@@ -2,41 +2,48 @@
 
 Vectors are compared within their label. A label's vectors are dealt into
 shards of bounded size; each shard builds a hierarchical navigable small-world
-graph, and every vector of the label searches every shard of it. A search is a
-beam over the graph that then spreads over all that is near enough. Beams widen
-until an audit, which compares a sample of the searching vectors with the whole
-shard, finds enough of the true links. Where few of the sample have any, slightly
-turned copies of the shard's own vectors are audited as well. Links count only if the cosine in double
-precision reaches the threshold.
+graph once, which is stored, and every vector of the label searches every shard
+of it. A search is a beam over the graph that then spreads over all that is near
+enough. Beams widen until an audit, which compares a sample of the searching
+vectors with the whole shard, finds enough of the true links. Where few of the
+sample have any, slightly turned copies of the shard's own vectors are audited as
+well. If the widest beam still misses too many, or most vectors of the shard are
+near each other, it is compared exactly.
+Links count only if the cosine in double precision reaches the threshold.
 
 Identical vectors are one node with a count, so a third of all rows may hold the
-same vector. A shard emits link counts, and links that connect what it found,
-never all pairs; shards and searching blocks meet by a shuffle.
+same vector. A shard counts and joins links batch by batch and emits counts, and
+links that connect what it found, never all pairs; shards and searching blocks
+meet by a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.llm.unions import joined
 from saleslake.operators.components import connected_components
+from saleslake.operators.joins import spread_join
 from saleslake.plans.tables import load
 from saleslake.session import checkpoint_root, ship_package
 
 NEIGHBOURS = 12
 BATCH = 256
 SPREAD = 8192  # found vectors whose links are followed at a time
+# Wider beams, and following links where a query has this share of the shard near it, cost more than comparing everything.
+WIDEST, DENSE = 512, 0.25
 
 
 class SmallWorld:
     """A hierarchical navigable small-world graph over unit vectors, built and searched in batches."""
 
     def __init__(self, vectors: np.ndarray, beam: int = 48, seed: int = 5):
-        self.vectors = vectors.astype(np.float32)
         n = len(vectors)
         self.order = np.random.default_rng(seed).permutation(n)
         # Every upper layer holds the first sixteenth of the layer below, in insertion order.
@@ -44,7 +51,7 @@ class SmallWorld:
         while self.sizes[-1] > 16 * NEIGHBOURS:
             self.sizes.append(self.sizes[-1] // 16)
         self.links = [np.full((size, 2 * NEIGHBOURS), -1, np.int32) for size in self.sizes]
-        self.nodes = self.vectors[self.order]
+        self.nodes = vectors[self.order].astype(np.float32)
         done = min(n, 1)
         while done < n:
             block = np.arange(done, min(n, 2 * done, done + BATCH))
@@ -166,16 +173,19 @@ class SmallWorld:
         return who, self.order[node]
 
 
-def _linked(graph: SmallWorld, tree: np.ndarray, queries: np.ndarray, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """All (query, position) pairs found with a cosine of ``least`` or more."""
-    found = []
+def _linked(graph: SmallWorld, tree: np.ndarray, queries: np.ndarray, least: float, beam: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All (query, position) pairs found with a cosine of ``least`` or more, batch by batch; exact without a beam."""
     for at in range(0, len(queries), BATCH):
-        i, j = graph.within(queries[at : at + BATCH], min(beam, len(tree)), least - 1e-3)
+        asked = queries[at : at + BATCH]
+        if beam is None:
+            i, j = np.nonzero(asked @ tree.T >= least)
+            yield at + i, j
+            continue
+        i, j = graph.within(asked, min(beam, len(tree)), least - 1e-3)
         for part in range(0, len(i), 1 << 16):
             a, b = i[part : part + (1 << 16)], j[part : part + (1 << 16)]
-            exact = np.einsum("nd,nd->n", queries[at + a], tree[b]) >= least
-            found.append((at + a[exact], b[exact]))
-    return np.concatenate([np.empty(0, np.int64), *(f[0] for f in found)]), np.concatenate([np.empty(0, np.int64), *(f[1] for f in found)])
+            exact = np.einsum("nd,nd->n", asked[a], tree[b]) >= least
+            yield at + a[exact], b[exact]
 
 
 def _spread(vectors: np.ndarray, n: int) -> np.ndarray:
@@ -204,47 +214,76 @@ def _recall(graph: SmallWorld, tree: np.ndarray, queries: np.ndarray, true: np.n
     total = true.sum(axis=1)
     if not total.any():
         return 1.0
-    q, t = _linked(graph, tree, queries, least, beam)
-    hits = np.bincount(q, weights=true[q, t], minlength=len(queries))
+    hits = np.zeros(len(queries))
+    for q, t in _linked(graph, tree, queries, least, beam):
+        hits += np.bincount(q, weights=true[q, t], minlength=len(queries))
     return float((hits[total > 0] / total[total > 0]).mean())
 
 
-def audited_links(tree: np.ndarray, queries: np.ndarray, least: float, recall: float = 0.98, audits: int = 200) -> tuple[np.ndarray, np.ndarray, float]:
-    """Pairs of ``queries`` with the shard ``tree`` (unit vectors, double precision), and the audited share found.
+def audited_links(
+    tree: np.ndarray, queries: np.ndarray, least: float, recall: float = 0.98, audits: int = 200, graph: SmallWorld | None = None
+) -> tuple[Iterator[tuple[np.ndarray, np.ndarray]], float]:
+    """Pairs of ``queries`` with the shard ``tree`` (unit vectors, double precision) in batches, and the audited share found.
 
     The beam doubles until ``audits`` evenly spread queries find on average at
     least ``recall`` of the links that comparing them with the whole shard
     gives. Turned copies of the shard's vectors make up for queries without
     links; they have to reach ``recall`` on their own.
     """
-    graph = SmallWorld(tree)
+    graph = graph or SmallWorld(tree)
     asked = _spread(queries, audits)
     samples = [(asked, _true_links(asked, tree, least))]
     lacking = audits - int(samples[0][1].any(axis=1).sum())
     if lacking:
         turned = _turned(_spread(tree, lacking), least)
         samples.append((turned, _true_links(turned, tree, least)))
-    beam = 32
-    while True:
+    beam = 32 if samples[0][1].mean() < DENSE else 2 * WIDEST
+    while beam <= WIDEST:
         share = min(_recall(graph, tree, asked, true, least, beam) for asked, true in samples)
-        if share >= recall or beam >= len(tree):
-            return *_linked(graph, tree, queries, least, beam), share
+        if share >= recall:
+            return _linked(graph, tree, queries, least, beam), share
         beam *= 2
+    return _linked(graph, tree, queries, least, None), 1.0
 
 
-def _spanning(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fewer pairs that connect the same ids."""
-    ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = places[: len(a)], places[len(a) :]
-    root = np.arange(len(ids))
-    while (root[a] != root[b]).any():
-        apart = root[a] != root[b]
-        x, y = root[a[apart]], root[b[apart]]
-        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
-        while (root[root] != root).any():
-            root = root[root]
-    linked = np.flatnonzero(root != np.arange(len(ids)))
-    return ids[linked], ids[root[linked]]
+def _unit(vectors: pd.Series) -> np.ndarray:
+    unit = np.array(vectors.tolist(), np.float64)
+    unit /= np.abs(unit).max(axis=1, keepdims=True)
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True)
+
+
+def _built(group: pd.DataFrame) -> pd.DataFrame:
+    """A shard with its graph, as one row."""
+    unit = _unit(group["v"])
+    shard = pickle.dumps((group["node_id"].to_numpy(), group["n"].to_numpy(), unit, SmallWorld(unit)))
+    return group[["size", "label", "tree", "shards"]].iloc[:1].assign(shard=[shard])
+
+
+def _searched(least: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def run(group: pd.DataFrame, built: pd.DataFrame) -> pd.DataFrame:
+        """Link counts of a searching block, and links that connect it with what it found in a shard."""
+        if group.empty or built.empty:
+            return pd.DataFrame({"node_id": [], "other": [], "links": []}).astype("int64")
+        there, counts, tree, graph = pickle.loads(built["shard"].iloc[0])
+        here = group["node_id"].to_numpy()
+        ids, places = np.unique(np.concatenate([there, here]), return_inverse=True)
+        standing, asking = places[: len(there)], places[len(there) :]
+        links, root = np.zeros(len(here), np.int64), np.arange(len(ids))
+        for q, t in audited_links(tree, _unit(group["v"]), least, graph=graph)[0]:
+            other = asking[q] != standing[t]
+            q, t = q[other], t[other]
+            links += np.bincount(q, weights=counts[t], minlength=len(here)).astype(np.int64)
+            root = joined(root, asking[q], standing[t])
+        some, linked = np.flatnonzero(links), np.flatnonzero(root != np.arange(len(ids)))
+        return pd.DataFrame(
+            {
+                "node_id": np.append(here[some], ids[linked]),
+                "other": np.append(here[some], ids[root[linked]]),
+                "links": np.append(links[some], np.zeros(len(linked), np.int64)),
+            }
+        )
+
+    return run
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.93, shard: int = 20_000) -> DataFrame:
@@ -275,36 +314,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, shard: int = 20_000) -
     )
     shards = nodes.groupBy("space").agg(F.ceil(F.count(F.lit(1)) / shard).cast("int").alias("shards"))
     own = F.pmod(F.xxhash64(F.lit("shard"), "node_id"), "shards").cast("int")
-    met = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("tree")
-    dealt = nodes.join(shards, "space").withColumn("own", own).select("space", "own", met, "node_id", "n", "v")
-    # Each (shard, searching shard) pair is one task's work: at most about two shards of vectors.
-    searching = dealt.select("space", "tree", F.col("own").alias("block"), "node_id", "n", "v", F.lit(True).alias("asks"))
-    standing = dealt.where("own != tree").select("space", F.col("own").alias("tree"), F.col("tree").alias("block"), "node_id", "n", "v", F.lit(False).alias("asks"))
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        unit = np.array(group["v"].tolist(), np.float64)
-        unit /= np.abs(unit).max(axis=1, keepdims=True)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-        ids, counts, asks = group["node_id"].to_numpy(), group["n"].to_numpy(), group["asks"].to_numpy()
-        same = asks.all()
-        tree = np.arange(len(ids)) if same else np.flatnonzero(~asks)
-        queries = np.flatnonzero(asks)
-        if not len(tree) or not len(queries):
-            return pd.DataFrame({"node_id": [], "other": [], "links": []}).astype("int64")
-        q, t, _ = audited_links(unit[tree], unit[queries], least)
-        q, t = queries[q], tree[t]
-        q, t = q[q != t], t[q != t]
-        links = np.bincount(q, weights=counts[t], minlength=len(ids)).astype(np.int64)
-        linked = np.flatnonzero(links)
-        a, b = _spanning(ids[q], ids[t])
-        return pd.DataFrame({"node_id": np.append(ids[linked], a), "other": np.append(ids[linked], b), "links": np.append(links[linked], np.zeros(len(a), np.int64))})
-
-    found = (
-        searching.unionByName(standing)
-        .groupBy("space", "tree", "block")
-        .applyInPandas(run, "node_id long, other long, links long")
-        .checkpoint()
-    )
+    dealt = nodes.join(shards, "space").select("space.*", "shards", own.alias("own"), "node_id", "n", "v")
+    label = f"label {vectors.schema['label'].dataType.simpleString()}"
+    standing = dealt.withColumnRenamed("own", "tree").groupBy("size", "label", "tree").applyInPandas(_built, f"size int, {label}, tree int, shards int, shard binary")
+    standing = standing.checkpoint().withColumn("block", F.explode(F.expr("sequence(0, shards - 1)")))
+    # Each shard with one searching block is a task's work: at most about two shards of vectors.
+    searching = dealt.withColumnRenamed("own", "block").withColumn("tree", F.explode(F.expr("sequence(0, shards - 1)")))
+    cell = ["size", "label", "tree", "block"]
+    found = searching.groupBy(*cell).cogroup(standing.groupBy(*cell)).applyInPandas(_searched(least), "node_id long, other long, links long").checkpoint()
     direct = found.groupBy("node_id").agg(F.sum("links").alias("links"))
     parts = connected_components(found.select("node_id", "other"), "node_id", "other").withColumnRenamed("node", "node_id")
     rooted = nodes.select("node_id", "least_id", "n").join(parts, "node_id", "left").withColumn("root", F.coalesce("component", "node_id"))
@@ -312,7 +329,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, shard: int = 20_000) -
     classes = rooted.join(named, "root").join(direct, "node_id", "left").select("node_id", (F.col("n") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id")
     # Unsound rows get keys of their own, so that they spread over all tasks.
     key = F.when(F.col("sound"), F.col("node_id")).otherwise(F.xxhash64(F.lit("none"), "vec_id"))
-    marked = rows.select("vec_id", "sound", key.alias("node_id")).join(classes, "node_id", "left")
+    marked = spread_join(rows.select("vec_id", "sound", key.alias("node_id")), classes, "node_id")
     component = F.when(F.col("sound"), F.col("component_id")).otherwise(F.col("vec_id"))
     return marked.select(
         "vec_id", F.when(F.col("sound"), F.col("n_links")).otherwise(0).cast("long").alias("n_links"), component.alias("component_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -75,5 +77,28 @@ def test_audit_notices_missed_links_where_few_exist(monkeypatch, within):
     queries = tree if within else others
     queries[501] = tree[7] + rnd.normal(size=32) * 0.05
     tree, queries = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (tree, queries))
-    q, t, share = vector_links.audited_links(tree, queries, 0.93)
-    assert (501, 7) in set(zip(q.tolist(), t.tolist())) and share >= 0.98
+    batches, share = vector_links.audited_links(tree, queries, 0.93)
+    assert (501, 7) in {pair for q, t in batches for pair in zip(q.tolist(), t.tolist())} and share >= 0.98
+
+
+def test_shard_is_compared_exactly_if_no_beam_finds_enough(monkeypatch):
+    class Blind(vector_links.SmallWorld):
+        def within(self, queries, beam, least):
+            return super().within(queries, beam, 0.9999)
+
+    monkeypatch.setattr(vector_links, "SmallWorld", Blind)
+    unit = np.array([v for _, v, _ in _clusters()])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    batches, share = vector_links.audited_links(unit, unit, 0.93)
+    assert share == 1 and sum(len(q) for q, _ in batches) == (unit @ unit.T >= 0.93).sum()
+
+
+def test_dense_shard_needs_little_memory():
+    """All of 8,000 made-up vectors lie near each other, which makes 64 million pairs."""
+    unit = 1 + np.random.default_rng(0).normal(size=(8000, 16)) * 0.05
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    tracemalloc.start()
+    batches, _ = vector_links.audited_links(unit, unit, 0.93)
+    assert sum(len(q) for q, _ in batches) >= 0.98 * len(unit) ** 2
+    assert tracemalloc.get_traced_memory()[1] < 400e6
+    tracemalloc.stop()
