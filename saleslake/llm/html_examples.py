@@ -25,6 +25,8 @@ MAIN = (
     '<div class="story text" data-main=1>{}</div>',
     '<div class="wrapper"><div class="main" data-main=1>{}</div></div>',
     '<div class="container"><article class="post" data-main=1><div class="body">{}</div></article></div>',
+    "<div data-main=1>{}</div>",
+    "<table><tr><td data-main=1>{}</td></tr></table>",
 )
 PARTS = (
     "<p>{}</p>",
@@ -84,6 +86,12 @@ FURNITURE = (
     '<div role="banner"><p>{}</p></div>',
     "<noscript><p>{}</p></noscript>",
     "<button>{}</button>",
+    # Menus that only their links give away.
+    "<ul><li><a href=x>{}</a></li><li><a href=x>{}</a></li></ul>",
+    "<div><a href=x>{}</a> <a href=x>{}</a> <a href=x>{}</a></div>",
+    "<table><tr><td><a href=x>{}</a><br><a href=x>{}</a></td></tr></table>",
+    '<div id="top">{}</div>',
+    '<div class="bottom">{}</div>',
 )
 
 
@@ -100,7 +108,8 @@ def labelled_pages(count: int = 600, seed: int = 11) -> list[str]:
         # Lists and paragraphs come in any number, in main texts and around them.
         pattern = NAMES.sub(names, pattern)
         pattern = ITEM.sub(lambda m: m[0] * rnd.choice((1, 1, 2, 3, 6, 15)), pattern)
-        return "".join(part + ("w " * rnd.choice((1, 2, 5, 20, 60)) if more else "") for part, more in _slots(pattern))
+        # Links are short; other text has any length.
+        return "".join(part + ("w " * rnd.choice((1, 2, 5) if part.endswith("<a href=x>") else (1, 2, 5, 20, 60)) if more else "") for part, more in _slots(pattern))
 
     def furniture(most: int) -> list[str]:
         chosen = [filled(rnd.choice(FURNITURE)) for _ in range(rnd.randrange(most + 1))]
@@ -108,8 +117,9 @@ def labelled_pages(count: int = 600, seed: int = 11) -> list[str]:
 
     pages = []
     for _ in range(count):
-        inside = [filled(rnd.choice(PARTS)) for _ in range(rnd.randrange(1, 8))]
-        for extra in furniture(rnd.choice((1, 4))):
+        # Some articles are short, and hold more furniture of their own than text.
+        inside = [filled(rnd.choice(PARTS)) for _ in range(rnd.choice((1, 2, rnd.randrange(1, 8))))]
+        for extra in furniture(rnd.choice((1, 4, 7))):
             inside.insert(rnd.randrange(len(inside) + 1), extra)
         main = NAMES.sub(names, rnd.choice(MAIN)).replace("{}", "".join(inside))
         around = furniture(4), furniture(4)

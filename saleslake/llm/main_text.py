@@ -2,7 +2,8 @@
 
 Each element and each run of text is a node that either belongs to the main
 text (or holds some of it) or does not. Node scores come from tags, class and id
-words and the amount of text; potentials connect each node with its parent.
+words, the amount of text and its share of links; potentials connect each node
+with its parent.
 Sum-product messages pass once from the leaves to the root and once back and
 give every node's exact marginal; text whose marginal is at least one half is
 the page's main text. The weights are trained on labelled pages, with the same
@@ -14,6 +15,7 @@ task, and parsing and messages are linear in its length.
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -54,6 +56,9 @@ ENDS = {
 }
 CLOSES_P = ({"p"}, {"table", "td", "th", "button", "object"})
 
+#: How much a part that doesn't belong may say against its parent, which can be a short article with much furniture of its own.
+LEAST_EDGE = -2.5
+
 
 @dataclass
 class Page:
@@ -134,9 +139,27 @@ def parse(html: str) -> Page:
             text(html[at:stop])
             at = stop
     text(html[at:])
+    _measure(page)
     return page
 
 
+def _measure(page: Page) -> None:
+    """Adds to each element how much text it holds and how much of that is links, which menus without a telling name consist of."""
+    amount, linked = [0] * len(page.parents), [0] * len(page.parents)
+    inside = Counter(page.parents[1:])
+    for i in range(len(page.parents) - 1, 0, -1):
+        if i in page.texts:
+            amount[i] = len(page.texts[i].strip())
+        elif page.tags[i] == "a":
+            linked[i] = amount[i]
+        amount[page.parents[i]] += amount[i]
+        linked[page.parents[i]] += linked[i]
+        # An element around a single other one says nothing new.
+        if i not in page.texts and page.tags[i] not in INLINE and (inside[i] != 1 or i + 1 in page.texts):
+            share = "none" if not linked[i] else "all" if linked[i] >= 0.8 * amount[i] else "some"
+            page.features[i] += [f"#links-{share}", f"#amount{min(5, (amount[i] // 40).bit_length())}"]
+
+
 def _log_sum(a: float, b: float) -> float:
     return a + log1p(exp(b - a)) if a > b else b + log1p(exp(a - b))
 
@@ -200,12 +223,16 @@ def train(labelled: list[str], epochs: int = 20, rate: float = 1.0) -> MainTextM
     """Gradient ascent on the likelihood of the marks of ``labelled`` pages (see ``html_examples``).
 
     Each weight's steps shrink with the gradients it has seen, so that a long
-    page with many nodes of a kind does not outweigh all others.
+    page with many nodes of a kind does not outweigh all others. Pages come in
+    another order each time, and the weights after the later half of the epochs
+    are averaged, so that the last pages don't decide.
     """
     model = MainTextModel()
     seen: Counter[str] = Counter()
     pages = [(page, _truth(page)) for page in map(parse, labelled)]
-    for _ in range(epochs):
+    order, later = random.Random(5), []
+    for epoch in range(epochs):
+        order.shuffle(pages)
         for page, truth in pages:
             p, expected = model.marginals(page)
             slopes: Counter[str] = Counter()
@@ -220,7 +247,11 @@ def train(labelled: list[str], epochs: int = 20, rate: float = 1.0) -> MainTextM
             for b in (0, 1):
                 seen[f"edge{b}"] += expected[1][b] ** 2
                 model.edges[1][b] -= rate * expected[1][b] / (1 + seen[f"edge{b}"]) ** 0.5
-    return model
+            model.edges[1][0] = max(model.edges[1][0], LEAST_EDGE)
+        if 2 * epoch >= epochs:
+            later.append((dict(model.weights), list(model.edges[1])))
+    weights = {f: sum(w.get(f, 0.0) for w, _ in later) / len(later) for f in model.weights}
+    return MainTextModel(weights, [model.edges[0], [sum(e[b] for _, e in later) / len(later) for b in (0, 1)]])
 
 
 def extract(pages: DataFrame, model: MainTextModel | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ from saleslake.llm import main_text
 from saleslake.llm.html_examples import labelled_pages
 
 
+LONG = " ".join(["A made-up sentence that goes on for a while, with commas and more words."] * 6)
+
+
 @pytest.fixture(scope="module")
 def model():
     return main_text.train(labelled_pages())
@@ -64,6 +67,14 @@ def test_marginals_equal_enumeration():
         ("<body><nav><a href='>'>Home</a></nav><article><p>Text.</p></article><div class='cookie-notice'>OK?</div></body>", "Text."),
         ("<article><p>" + "long " * 100_000 + "</p></article>", ("long " * 100_000).strip()),
         ("<article>" + "<div>" * 4 + "deep", "deep"),
+        (f"<body><div id=top>Menu</div><div><p>{LONG}</p></div></body>", LONG),
+        (f"<body><ul><li><a href=a>Home</a></li><li><a href=b>News</a></li><li><a href=c>Us</a></li></ul><div><h1>Head</h1><p>{LONG}</p></div>", f"Head\n{LONG}"),
+        (f"<main><h1>H</h1><p>{LONG}</p><aside><p>Also read</p></aside><p>end</p></main>", f"H\n{LONG}\nend"),
+        (
+            "<body><nav><a>Home</a></nav><article><header><h1>T</h1></header><p>One short paragraph.</p><footer>By Ann</footer>"
+            "<section class=comments><p>Great!</p></section></article></body>",
+            "One short paragraph.",
+        ),
     ],
 )
 def test_odd_markup(model, html, text):
