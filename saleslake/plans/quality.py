@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from saleslake.functions import parse_mdy, revenue, utc_date
-from saleslake.operators import paginate
+from saleslake.operators import enrich, paginate, spread_join
 from saleslake.plans import cleaning, gold, silver
 from saleslake.plans.tables import load
 from saleslake.session import ship_package, work_dir
@@ -70,7 +70,7 @@ def orphan_lines(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
     """Clean lines whose customer or product has no row in the cleaned dimensions."""
     cust = customers.select("CustomerNo", F.lit(True).alias("_has_customer"))
     prod = products.select("ProductNo", F.lit(True).alias("_has_product"))
-    joined = fact.select(*cleaning.FACT_COLUMNS).join(cust, "CustomerNo", "left").join(prod, "ProductNo", "left")
+    joined = enrich(fact.select(*cleaning.FACT_COLUMNS), [(cust, "CustomerNo"), (prod, "ProductNo")])
     flagged = joined.withColumns(
         {"missing_customer": F.col("_has_customer").isNull(), "missing_product": F.col("_has_product").isNull()}
     )
@@ -107,8 +107,7 @@ def price_anomalies(fact: DataFrame, factor: float = 10.0) -> DataFrame:
         F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY Price)").alias("median_price")
     )
     return (
-        fact.select("TransactionNo", "ProductNo", "CustomerNo", "Quantity", "Price")
-        .join(medians, "ProductNo")
+        spread_join(fact.select("TransactionNo", "ProductNo", "CustomerNo", "Quantity", "Price"), medians, "ProductNo", "inner")
         .where(F.col("Price") > F.col("median_price") * F.lit(factor))
         .select("TransactionNo", "ProductNo", "CustomerNo", "Quantity", "Price", "median_price")
     )
