@@ -1,21 +1,20 @@
-"""License notices found by a positional index of rare words.
+"""License notices and license bodies found by a positional index of rare words.
 
-Every text is read once; what stays are the places of the words that occur in
-any license template. Document frequencies of these words over the whole corpus
-say which are rare. In each text the rarest words of a template are looked up
-first; a place of a word minus its place in the template is where the template
-would start, and intersecting these starts word by word leaves the places where
-the mandatory key phrase stands in full. Each such place gives the license's
-label; how much of the rest of the template agrees only changes the score.
+The index lists for each word where it stands in which license template. Every
+text is read once; what stays are the places of the words in the index. How
+many texts hold each of them says which are rare. A template is a candidate
+only in texts that hold the rarest word of its mandatory key phrase. There, each
+place of a word minus its place in the template votes for a start of the
+template; where all words of the key phrase vote for the same start, it stands
+in full and gives the license's label. How many of the other words agree only
+changes the score.
 
 Only built-in functions run, each row on its own: no text or place is shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,24 +63,28 @@ NOTICES = (
 )
 
 
-def _occurs(code: int, codes: int) -> Column:
-    return F.exists("hits", lambda h: h % codes == code)
+BODIES = (
+    Template("mit", "any person obtaining a copy of this software", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    Template("bsd", "redistributions of source code must retain", "redistributions of source code must retain the above copyright notice"),
+    Template("isc", "distribute this software for any purpose with or without fee", "permission to use copy modify and or distribute this software for any purpose with or without fee"),
+    Template("zlib", "the origin of this software must not be misrepresented"),
+    Template("unlicense", "free and unencumbered software released into the public domain"),
+)
 
 
-def _places(hits: Column, code: int, codes: int, offset: int) -> Column:
-    """Where the template would start, by each place of the word with this code."""
-    mine = F.filter(hits, lambda h: h % codes == code)
-    return F.transform(mine, lambda h: (h - code) / codes - offset).cast("array<long>")
+def _lists(rows: list[list[Column]], kind: str) -> Column:
+    """A constant list of lists, one for each word of the index."""
+    return F.array(*[F.array(*row).cast(f"array<{kind}>") for row in rows])
 
 
-def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES) -> DataFrame:
+def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tuple[Template, ...] = NOTICES + BODIES) -> DataFrame:
     """Finds licenses in every row of ``docs`` (columns doc_id and text; others are ignored).
 
     Returns doc_id, n_words, n_base (places of all ``phrases``), first_word and
     last_word (the least and greatest such place, words from 0; else null),
     base_labels (of the phrases), labels (also of the ``notices`` whose key
-    phrase occurs) and score, the greatest share of a found template's weight
-    that agrees, else 0. Case of A-Z is ignored. A null text equals an empty
+    phrase occurs) and score, the greatest share of a found template's words
+    that agree, else 0. Case of A-Z is ignored. A null text equals an empty
     one: no words and no labels.
     """
     checkpoint_root(docs.sparkSession)
@@ -97,44 +100,60 @@ def scan(docs: DataFrame, phrases: tuple[Template, ...] = PHRASES, notices: tupl
     found = (
         docs.select("doc_id", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("words"))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), F.array_compact(coded).alias("hits"))
+        .select("*", F.array_distinct(F.transform("hits", lambda h: h % codes)).alias("held"))
         .checkpoint()
     )
-    seen = found.select(F.explode(F.array_distinct(F.transform("hits", lambda h: h % codes))).alias("code"))
-    frequency = {r["code"]: r["count"] for r in seen.groupBy("code").count().collect()}  # a row per template word
-    weight = {w: -math.log((frequency.get(i, 0) + 0.5) / (max(frequency.values(), default=0) + 1.0)) + 0.1 for i, w in enumerate(vocabulary)}
-
-    starts, shares = {}, {}
-    for t in templates:
-        key = sorted({(w, o) for w, o in t.words if 0 <= o < len(t.key.split())}, key=lambda x: (-weight[x[0]], x))
-        lists = [_places(F.col("hits"), vocabulary.index(w), codes, o) for w, o in key]
-        # The rarest word decides for most texts, so that the others are looked up in few.
-        rest = reduce(F.array_intersect, lists)
-        starts[t.label] = F.when(_occurs(vocabulary.index(key[0][0]), codes), rest).otherwise(F.array().cast("array<long>"))
-        total = sum(weight[w] for w, _ in t.words)
-        agreed = sum(
-            (F.when(F.arrays_overlap(F.col(f"`at_{t.label}`"), _places(F.col("hits"), vocabulary.index(w), codes, o)), weight[w] / total).otherwise(0.0) for w, o in t.words),
-            F.lit(0.0),
-        )
-        shares[t.label] = F.when(F.size(f"`at_{t.label}`") > 0, F.least(agreed, F.lit(1.0))).otherwise(0.0)
-
-    placed = found.select("*", *[c.alias(f"at_{label}") for label, c in starts.items()])
-    shared = placed.select("*", *[c.alias(f"share_{label}") for label, c in shares.items()])
-    base = [t.label for t in phrases]
-
-    def labels(of: list[str]) -> Column:
-        names = F.array(*[F.when(F.size(f"`at_{n}`") > 0, F.lit(n)) for n in of])
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(names))), ",")
-
-    places = F.flatten(F.array(*[F.col(f"`at_{n}`") for n in base]))
-    return shared.select(
+    texts = {r["code"]: r["count"] for r in found.select(F.explode("held").alias("code")).groupBy("code").count().collect()}  # a row per template word
+    rarest = [min(t.key.split(), key=lambda w: (texts.get(vocabulary.index(w), 0), w)) for t in templates]
+
+    # Votes for a start of template t end in 2t if from the key phrase, else in 2t + 1, so that sorting puts them side by side.
+    ends = 2 * len(templates)
+    lengths = [len(t.key.split()) for t in templates]
+    anchors = _lists([[F.lit(t) for t, r in enumerate(rarest) if r == w] for w in vocabulary], "int")
+    postings = _lists(
+        [
+            [F.struct(F.lit(t), F.lit(o), F.lit(2 * t + (not 0 <= o < lengths[t]))) for t, template in enumerate(templates) for v, o in template.words if v == w]
+            for w in vocabulary
+        ],
+        "struct<template: int, place: int, ending: int>",
+    )
+
+    def votes(hit: Column) -> Column:
+        mine = F.filter(F.get(postings, hit % codes), lambda p: F.array_contains("candidates", p["template"]))
+        return F.transform(mine, lambda p: ((hit - hit % codes) / codes - p["place"]).cast("long") * ends + p["ending"])
+
+    key_words = F.array(*[F.lit(n) for k in lengths for n in (k, None)])
+    all_words = F.array(*[F.lit(len(t.words)) for t in templates for _ in range(2)])
+    others = max(len(t.words) - k for t, k in zip(templates, lengths))
+
+    def verified(vote: Column, i: Column) -> Column:
+        """The template found, if this is the first of the votes of a whole key phrase."""
+        ending = vote % ends
+        after = i + F.get(key_words, ending)
+        agree = sum((F.when(F.get("votes", after + j) == vote + 1, 1).otherwise(0) for j in range(others)), F.get(key_words, ending))
+        place = ((vote - ending) / ends).cast("long")
+        return F.when(F.get("votes", after - 1) == vote, F.struct(ending.alias("ending"), place.alias("place"), (agree / F.get(all_words, ending)).alias("share")))
+
+    placed = (
+        found.withColumn("candidates", F.flatten(F.transform("held", lambda c: F.get(anchors, c))))
+        .withColumn("votes", F.when(F.size("candidates") > 0, F.sort_array(F.filter(F.flatten(F.transform("hits", votes)), lambda v: v >= 0))).otherwise(F.array().cast("array<long>")))
+        .withColumn("all", F.array_compact(F.transform("votes", verified)))
+        .withColumn("base", F.filter("all", lambda f: f["ending"] < 2 * len(phrases)))
+    )
+    names = F.array(*[F.lit(t.label) for t in templates for _ in range(2)])
+
+    def labels(of: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(f"{of}.ending", lambda e: F.get(names, e)))), ",")
+
+    return placed.select(
         "doc_id",
         "n_words",
-        F.size(places).cast("long").alias("n_base"),
-        F.array_min(places).alias("first_word"),
-        F.array_max(places).alias("last_word"),
-        labels(base).alias("base_labels"),
-        labels([t.label for t in templates]).alias("labels"),
-        F.greatest(*[F.col(f"`share_{t.label}`") for t in templates]).alias("score"),
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.place").alias("first_word"),
+        F.array_max("base.place").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("all").alias("labels"),
+        F.coalesce(F.array_max("all.share"), F.lit(0.0)).alias("score"),
     )
 
 
