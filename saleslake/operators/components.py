@@ -18,20 +18,31 @@ from saleslake.operators.joins import spread_join
 from saleslake.session import checkpoint_root
 
 
-def _star(pairs: DataFrame, greater_only: bool, busy: int) -> DataFrame:
+def _star(pairs: DataFrame, greater_only: bool, busy: DataFrame | None) -> DataFrame:
     """Hangs the neighbours ``v`` of each node ``u`` on the least of ``u`` and its neighbours.
 
-    A node with more than ``busy`` neighbours is dealt over all tasks.
+    The links of the nodes in ``busy``, if any, are dealt over all tasks.
     """
-    near = pairs.groupBy("u").agg(F.min("v").alias("least_v"), F.count(F.lit(1)).alias("n"))
-    least = near.select("u", F.least("u", "least_v").alias("root"))
-    hung = spread_join(pairs, least, "u", "inner", near.where(F.col("n") > busy).select("u"))
+    least = pairs.groupBy("u").agg(F.min("v").alias("least_v")).select("u", F.least("u", "least_v").alias("root"))
+    hung = pairs.join(least, "u") if busy is None else spread_join(pairs, least, "u", "inner", busy)
     if greater_only:
         return hung.where("v > u").select(F.col("v").alias("u"), F.col("root").alias("v"))
     own = least.where("u != root").select("u", F.col("root").alias("v"))
     return hung.where("v != root").select(F.col("v").alias("u"), F.col("root").alias("v")).unionByName(own)
 
 
+def _busy_nodes(both: DataFrame, share: int) -> DataFrame | None:
+    """The nodes with more than ``share`` neighbours, or None.
+
+    ``share`` is what an average task holds, so there are fewer such nodes than tasks.
+    """
+    found = [r["u"] for r in both.groupBy("u").count().where(F.col("count") > share).select("u").collect()]
+    if not found:
+        return None
+    kind = both.schema["u"].dataType
+    return both.sparkSession.range(1).select(F.explode(F.array(*[F.lit(n).cast(kind) for n in found])).alias("u"))
+
+
 def connected_components(edges: DataFrame, left: str = "src", right: str = "dst") -> DataFrame:
     """Returns (node, component): each linked node with the smallest node reachable from it.
 
@@ -49,9 +60,9 @@ def connected_components(edges: DataFrame, left: str = "src", right: str = "dst"
         if mark == state or mark[0] == 0:
             break
         state = mark
-        # Nodes above an average task's share of the links: fewer than there are tasks.
-        busy = 2 * mark[0] // int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        # The first step never gives a node more links than it has here, so these nodes serve for both.
+        busy = _busy_nodes(both, 2 * mark[0] // int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         outer = _star(both, greater_only=True, busy=busy)
         links = _star(outer, greater_only=False, busy=busy).distinct().checkpoint()
     roots = links.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("component"))
