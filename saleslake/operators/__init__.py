@@ -22,7 +22,7 @@ from saleslake.operators.columns import (
 )
 from saleslake.operators.distribution import cached, spread
 from saleslake.operators.joins import enrich, frequent_keys, spread_join
-from saleslake.operators.ordering import first_rows, number_rows, paginate, sort_keys
+from saleslake.operators.ordering import first_rows, number_rows, paginate, sort_keys, sum_above
 from saleslake.operators.ranking import keep_top, rank_within, top_k
 from saleslake.operators.sets import replicate, union_all, union_by_name
 
@@ -52,6 +52,7 @@ __all__ = [
     "sales_by_period",
     "sales_totals",
     "sort_keys",
+    "sum_above",
     "spread",
     "stamp",
     "top_k",

@@ -68,6 +68,25 @@ def number_rows(df: DataFrame, order: Sequence[str | tuple[str, bool]], position
     return numbered.select((F.col("_before") + F.col("_id").bitwiseAND((1 << 33) - 1) + 1).alias(position), *df.columns)
 
 
+def sum_above(df: DataFrame, measure: str, amount: Column, alias: str) -> DataFrame:
+    """Adds ``alias``: the sum of ``amount`` over all rows with a strictly greater ``measure``, 0 for the greatest.
+
+    Amounts must not be negative. Rows are range-partitioned by the measure,
+    which keeps equal ones together; what lies above a partition follows from
+    the sums of those before it, one number each.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.withColumn("_amount", amount).repartitionByRange(F.desc(measure)).withColumn("_partition", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy("_partition").agg(F.sum("_amount").alias("_sum")).select("_partition", F.sum("_sum").over(before).alias("_before"))
+    rows_above = Window.partitionBy("_partition").orderBy(F.desc(measure)).rowsBetween(Window.unboundedPreceding, -1)
+    summed = placed.withColumn("_above", F.coalesce(F.sum("_amount").over(rows_above), F.lit(0)))
+    # The first of equal rows has no equal one above it.
+    strict = summed.withColumn("_above", F.min("_above").over(Window.partitionBy("_partition", measure)))
+    total = F.col("_above") + F.coalesce("_before", F.lit(0))
+    return strict.join(F.broadcast(sums), "_partition").select(*df.columns, total.alias(alias))
+
+
 def first_rows(df: DataFrame, n: int = 5, order: Sequence[str | tuple[str, bool]] | None = None) -> DataFrame:
     """The first ``n`` rows of ``order`` (any ``n`` rows when no order is given)."""
     if order is None:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saleslake.functions import added, parse_mdy, read_price, read_quantity, revenue
-from saleslake.operators import top_k
+from saleslake.operators import sum_above, top_k
 from saleslake.operators.sequence import with_neighbours
 from saleslake.plans import cleaning, gold, silver
 from saleslake.plans.tables import load
 
 AS_OF = dt.date(2024, 1, 1)
+NON_MERCHANDISE = ("SHIP", "ADJ")  # shipping and manual adjustments
 
 
 def _revenue(alias: str = "total_sales") -> F.Column:
@@ -212,6 +213,21 @@ def repeat_purchase_gaps(fact: DataFrame, partitions: int | None = None) -> Data
 # Jobs over a folder of raw tables
 
 
+def product_abc_classes(fact: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
+    """A, B and C goods: the best sellers that bring ``a_share`` of revenue, those up to ``b_share``, the rest.
+
+    ``share_above`` is the part of revenue from products that sell strictly
+    more. Shipping and adjustments are no goods.
+    """
+    goods = fact.where(~F.col("ProductNo").isin(*NON_MERCHANDISE))
+    sales = goods.groupBy(F.col("ProductNo").alias("product_no")).agg(revenue().alias("_revenue"))
+    above = sum_above(sales, "_revenue", F.col("_revenue.value"), "_above")
+    total = sales.agg(F.sum("_revenue.value").alias("_total"))
+    shared = above.join(F.broadcast(total)).withColumn("share_above", F.col("_above") / F.col("_total"))
+    kind = F.when(F.col("share_above") < a_share, "A").when(F.col("share_above") < b_share, "B").otherwise("C")
+    return shared.select("product_no", F.col("_revenue.value").alias("total_sales"), "share_above", kind.alias("abc_class"))
+
+
 def _fact(spark: SparkSession, root: str) -> DataFrame:
     return silver.fact_transactions(load(spark, root, "txn_lines")).select(*cleaning.FACT_COLUMNS)
 
@@ -268,6 +284,11 @@ def repeat_purchase_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return repeat_purchase_gaps(_fact(spark, root))
 
 
+def product_abc_classes_job(spark: SparkSession, root: str) -> DataFrame:
+    """A, B and C goods by their share of revenue."""
+    return product_abc_classes(_fact(spark, root))
+
+
 def monthly_sales_change_job(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month change of the monthly mart."""
     return monthly_sales_change(gold.monthly_sales_lazy(spark, root))
@@ -359,3 +380,9 @@ FROM (
 GROUP BY customer_no HAVING count(*) >= 2
 """
 )
+PRODUCT_ABC_CLASSES_SQL = cleaning.with_base(
+    "SELECT *, CASE WHEN share_above < 0.8 THEN 'A' WHEN share_above < 0.95 THEN 'B' ELSE 'C' END AS abc_class FROM ("
+    "SELECT product_no, CAST(amount AS DOUBLE) AS total_sales, CAST(coalesce((SELECT sum(b.amount) FROM goods b WHERE b.amount > a.amount), 0) AS DOUBLE) "
+    "/ (SELECT CAST(sum(amount) AS DOUBLE) FROM goods) AS share_above FROM goods a)",
+    "goods AS (SELECT ProductNo AS product_no, sum(amount) AS amount FROM fact WHERE ProductNo NOT IN ('SHIP', 'ADJ') GROUP BY 1)",
+)

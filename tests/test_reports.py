@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from support import assert_same_bag
 
-from saleslake.plans import analytics, feeds, quality, serving
+from saleslake.plans import analytics, feeds, month_end, quality, serving
 
 CASES = [
     (serving.top_products_page_job, serving.TOP_PRODUCTS_PAGE_SQL),
@@ -42,6 +42,8 @@ CASES = [
     (analytics.top_customers_per_country_job, analytics.TOP_CUSTOMERS_PER_COUNTRY_SQL),
     (analytics.monthly_sales_change_job, analytics.MONTHLY_SALES_CHANGE_SQL),
     (analytics.repeat_purchase_gaps_job, analytics.REPEAT_PURCHASE_GAPS_SQL),
+    (analytics.product_abc_classes_job, analytics.PRODUCT_ABC_CLASSES_SQL),
+    (month_end.month_end_restatements_job, month_end.MONTH_END_RESTATEMENTS_SQL),
 ]
 
 
@@ -105,3 +107,24 @@ def test_stamp_clash_is_an_error(spark):
 
     with pytest.raises(ValueError):
         stamp(spark.createDataFrame([(1,)], "Year int"), dt.date(2024, 1, 15))
+
+
+def test_equal_products_share_their_class(spark):
+    lines = spark.createDataFrame([("a", 4, 10.0), ("b", 2, 20.0), ("c", 1, 15.0), ("d", 5, 1.0), ("SHIP", 1, 900.0)], "ProductNo string, Quantity int, Price double")
+    rows = {r.product_no: (r.share_above, r.abc_class) for r in analytics.product_abc_classes(lines).collect()}
+    assert rows == {"a": (0.0, "A"), "b": (0.0, "A"), "c": (0.8, "B"), "d": (0.95, "C")}
+
+
+def test_running_a_report_again_replaces_only_its_own(spark, tiny, scratch):
+    import datetime as dt
+
+    from saleslake.plans.tables import load
+
+    lines, path = load(spark, tiny, "txn_lines"), str(scratch / "reports")
+    first, second = dt.date(2022, 3, 1), dt.date(2022, 4, 1)
+    month_end.store_reports(month_end.month_end_reports(lines, [first, second]), path)
+    before = {tuple(r) for r in spark.read.parquet(path).collect()}
+    month_end.store_reports(month_end.month_end_reports(lines.where("Quantity = '1'"), [second]), path)
+    after = {tuple(r) for r in spark.read.parquet(path).collect()}
+    assert {r for r in after if r[-1] == first} == {r for r in before if r[-1] == first} != set()
+    assert {r for r in after if r[-1] == second} != {r for r in before if r[-1] == second}
