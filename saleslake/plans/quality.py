@@ -18,10 +18,10 @@ from pyspark.sql.types import StringType
 
 from saleslake.functions import parse_mdy, revenue, utc_date
 from saleslake.operators import enrich, paginate, spread_join
-from saleslake.plans import cleaning, gold, silver
+from saleslake.plans import cleaning, gold, lakehouse, silver
 from saleslake.plans.tables import load
 from saleslake.session import ship_package, work_dir
-from saleslake.sources import read_parquet, write_parquet
+from saleslake.sources import read_parquet, read_table, write_parquet
 
 
 def quarantine(lines: DataFrame, path: str) -> DataFrame:
@@ -124,30 +124,29 @@ def _check(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def revenue_reconciliation(
-    fact: DataFrame,
-    enriched: DataFrame,
-    sales: DataFrame,
-    ranking: DataFrame,
-    yearly: DataFrame,
-    monthly: DataFrame,
-    lifetime: DataFrame,
-) -> DataFrame:
-    """Checks that silver and the marts agree on row counts, revenue and units (1e-9 relative)."""
+def revenue_reconciliation(spark: SparkSession, silver_db: str = silver.SILVER_DB, gold_db: str = gold.GOLD_DB) -> DataFrame:
+    """Checks that the stored silver tables and marts agree on row counts, revenue and units (1e-9 relative).
+
+    It reads what readers of the tables get, so a stale or damaged mart shows.
+    """
+    fact, customers, countries, products, ranking = (
+        read_table(spark, f"{silver_db}.{n}") for n in ("fact_transactions", "dim_customers", "dim_countries", "dim_products", "product_ranking")
+    )
+    yearly, monthly, lifetime = (read_table(spark, f"{gold_db}.{n}") for n in ("gold_sales_country_year", "gold_monthly_sales", "gold_customer_lifetime_value"))
+    enriched = silver.fact_enriched(fact, customers, countries, products)
+
+    sales = F.coalesce(F.sum("total_sales"), F.lit(0.0)).alias("v")
     total = fact.agg(revenue()["value"].alias("v"))
-    units = fact.agg(F.sum(F.col("Quantity").cast("bigint")).alias("v"))
-    life_rev = lifetime.agg(F.sum("total_sales").alias("v"))
-    year_rev = yearly.agg(F.sum("total_sales").alias("v"))
-    unknown = lifetime.agg(F.sum("total_sales").alias("a")).unionByName(
-        yearly.agg((-F.sum("total_sales")).alias("a"))
-    ).agg(F.sum("a").alias("v"))
+    year_sales = yearly.agg(sales)
+    unknown = lifetime.select("total_sales").unionByName(yearly.select((-F.col("total_sales")).alias("total_sales"))).agg(sales)
+    rows = F.count(F.lit(1)).alias("v")
     checks = [
-        _check("enriched_rows", enriched.agg(F.count(F.lit(1)).alias("v")), fact.agg(F.count(F.lit(1)).alias("v"))),
-        _check("ranking_revenue", ranking.agg(F.sum("total_sales").alias("v")), total),
-        _check("lifetime_revenue", life_rev, total),
-        _check("monthly_vs_yearly", monthly.agg(F.sum("total_sales").alias("v")), year_rev),
-        _check("unknown_country_revenue", unknown, sales.where(F.col("CountryName").isNull()).agg(F.coalesce(F.sum("total_sales"), F.lit(0.0)).alias("v"))),
-        _check("lifetime_units", lifetime.agg(F.sum("total_quantity").alias("v")), units),
+        _check("enriched_rows", enriched.agg(rows), fact.agg(rows)),
+        _check("ranking_revenue", ranking.agg(sales), total),
+        _check("lifetime_revenue", lifetime.agg(sales), total),
+        _check("monthly_vs_yearly", monthly.agg(sales), year_sales),
+        _check("unknown_country_revenue", unknown, ranking.where("CountryName is null").agg(sales)),
+        _check("lifetime_units", lifetime.agg(F.sum("total_quantity").alias("v")), fact.agg(F.sum(F.col("Quantity").cast("bigint")).alias("v"))),
     ]
     out = reduce(DataFrame.unionByName, checks)
     tolerance = F.lit(1e-9) * F.greatest(F.abs("left"), F.abs("right"), F.lit(1.0))
@@ -255,21 +254,11 @@ def price_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def revenue_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Silver-to-mart agreement checks."""
-    t = silver.silver_tables(spark, root)
-    fact, cust, ctry = t["fact_transactions"], t["dim_customers"], t["dim_countries"]
-    enriched = silver.fact_enriched(fact, cust, ctry, t["dim_products"])
-    sales = silver.sales_by_product(enriched)
-    ranking = silver.product_ranking(silver.sales_by_product_exact(enriched))
-    return revenue_reconciliation(
-        fact,
-        enriched,
-        sales,
-        ranking,
-        gold.sales_country_year(fact, cust, ctry),
-        gold.monthly_sales(fact, cust, ctry),
-        gold.customer_lifetime_value(fact),
-    )
+    """Stores the silver tables and marts of a folder of raw tables, then checks that they agree."""
+    for job in (silver.dim_countries_job, silver.dim_customers_job, silver.dim_products_job, silver.fact_transactions_job, silver.product_ranking_job):
+        job(spark, root)
+    lakehouse.gold_build(spark)
+    return revenue_reconciliation(spark)
 
 
 def late_arrivals_job(spark: SparkSession, root: str) -> DataFrame:

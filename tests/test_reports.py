@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from support import assert_same_bag
 
-from saleslake.plans import analytics, feeds, month_end, quality, serving
+from saleslake.plans import analytics, feeds, gold, month_end, quality, serving
 
 CASES = [
     (serving.top_products_page_job, serving.TOP_PRODUCTS_PAGE_SQL),
@@ -64,6 +64,9 @@ def test_reconciliation_all_ok(spark, tiny):
         "enriched_rows", "ranking_revenue", "lifetime_revenue", "monthly_vs_yearly", "unknown_country_revenue", "lifetime_units"
     }
     assert all(r.ok for r in rows), rows
+    stale = spark.table("gold.gold_monthly_sales").where("month <> 12").checkpoint()
+    gold.publish(stale, "gold_monthly_sales")
+    assert {r.check for r in quality.revenue_reconciliation(spark).collect() if not r.ok} == {"monthly_vs_yearly"}
 
 
 def test_repeat_gaps_spread_over_partitions(spark, sf):
@@ -75,8 +78,6 @@ def test_repeat_gaps_spread_over_partitions(spark, sf):
 def test_export_json_round_trip(spark, odd, scratch):
     import json
 
-    from saleslake.plans import gold
-
     mart = gold.customer_lifetime_value_lazy(spark, odd)
     out = serving.export_json(mart, str(scratch / "export"), "customer_no")
     expected = {tuple(r) for r in mart.collect()}
