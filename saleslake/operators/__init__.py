@@ -20,7 +20,7 @@ from saleslake.operators.columns import (
     stamp,
     with_constants,
 )
-from saleslake.operators.distribution import cached, spread
+from saleslake.operators.distribution import cached, gathered, spread
 from saleslake.operators.joins import enrich, frequent_keys, spread_join
 from saleslake.operators.ordering import first_rows, number_rows, paginate, sort_keys, sum_above
 from saleslake.operators.ranking import keep_top, rank_within, top_k
@@ -36,6 +36,7 @@ __all__ = [
     "frequent_keys",
     "first_rows",
     "flatten",
+    "gathered",
     "keep_matched",
     "keep_positive",
     "keep_top",

@@ -22,13 +22,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from saleslake.operators import gathered
 from saleslake.plans import cleaning, silver
 from saleslake.plans.tables import load
 
 
 def order_items(fact: DataFrame) -> DataFrame:
     """Distinct (TransactionNo, ProductNo) of clean lines."""
-    return fact.select("TransactionNo", "ProductNo").distinct()
+    return gathered(fact.select("TransactionNo", "ProductNo"), ["TransactionNo"]).distinct()
 
 
 def product_pairs(fact: DataFrame, min_orders: int = 10) -> DataFrame:

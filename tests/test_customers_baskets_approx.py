@@ -51,6 +51,15 @@ def test_pairs_and_itemsets_match_duckdb_sql(spark, request, folder):
     assert_same_bag(baskets.frequent_itemsets_job(spark, root), root, baskets.FREQUENT_ITEMSETS_SQL)
 
 
+def test_order_items_keep_no_input_task_in_memory(spark):
+    lines = spark.createDataFrame([("t1", "a"), ("t1", "a"), ("t1", "b")], "TransactionNo string, ProductNo string")
+    items = baskets.order_items(lines)
+    text = items._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in text and text.count("Exchange ") == 1
+    assert sorted(map(tuple, items.collect())) == [("t1", "a"), ("t1", "b")]
+
+
+
 def test_min_support_is_exact():
     assert baskets.min_support_count(700, 0.01) == 7
     assert baskets.min_support_count(701, 0.01) == 8
