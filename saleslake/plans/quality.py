@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from saleslake.functions import parse_mdy, revenue, utc_date
-from saleslake.operators import enrich, paginate, spread_join
+from saleslake.operators import enrich, gathered, paginate, spread_join
 from saleslake.plans import cleaning, gold, lakehouse, silver
 from saleslake.plans.tables import load
 from saleslake.session import ship_package, work_dir
@@ -85,7 +85,8 @@ LINE_IDENTITY = ["TransactionNo", "Date", "ProductNo", "CustomerNo", "Quantity",
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Raw lines delivered more than once (exact text, NULL equal to NULL), with first and last arrival."""
     return (
-        lines.groupBy(*LINE_IDENTITY)
+        gathered(lines, LINE_IDENTITY)
+        .groupBy(*LINE_IDENTITY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("arrived_at").alias("first_arrival"),

@@ -59,3 +59,8 @@ def test_dimension_survivors_use_aggregation_not_windows(spark, tiny):
         text = plan(t[name])
         assert "Window" not in text
         assert "Aggregate" in text
+
+
+def test_repeated_lines_are_counted_after_one_shuffle(spark, tiny):
+    text = plan(quality.duplicate_lines_job(spark, tiny))
+    assert "REPARTITION_BY_COL" in text and text.count("Exchange ") == 1
