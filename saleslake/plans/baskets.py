@@ -4,11 +4,12 @@ Orders are the distinct TransactionNo of clean lines and their items the
 distinct ProductNo, so repeated lines never add orders.
 
 * Pairs: a pair can only reach ``min_orders`` if both products do, so orders
-  are first reduced to products bought in at least ``min_orders`` orders
-  (a semi join against a per-product count). The remaining (order, product)
-  rows are self-joined on the order with ``a < b``, which counts each
-  unordered pair once; a very large order is split across tasks by adaptive
-  skew-join handling and every pair count is combined in the map tasks.
+  are first reduced to products bought in at least ``min_orders`` orders.
+  Products are numbered from the most to the least frequent. Each product of
+  an order then sends the numbers of the more frequent ones there to one
+  place, where its pairs are counted and the rare ones dropped. So no product
+  gathers much more than others, a pair travels as one small number, and the
+  number of tasks follows the number of pairs.
 * Itemsets: Spark's parallel FP-Growth mines the itemsets meeting the
   support threshold without enumerating candidate subsets per order.
 """
@@ -22,7 +23,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saleslake.operators import gathered
+from saleslake.operators import gathered, number_rows
 from saleslake.plans import cleaning, silver
 from saleslake.plans.tables import load
 
@@ -32,19 +33,43 @@ def order_items(fact: DataFrame) -> DataFrame:
     return gathered(fact.select("TransactionNo", "ProductNo"), ["TransactionNo"]).distinct()
 
 
-def product_pairs(fact: DataFrame, min_orders: int = 10) -> DataFrame:
-    """Unordered product pairs (product_a < product_b) found together in at least ``min_orders`` orders."""
+PAIRS_PER_TASK = 2_000_000
+
+
+def similar_pairs(fact: DataFrame, min_orders: int = 1, min_similarity: float = 0.0) -> DataFrame:
+    """Unordered product pairs (product_a < product_b) with the ``orders`` that hold both and their cosine ``similarity``.
+
+    Kept are pairs with at least ``min_orders`` and ``min_similarity``.
+    """
     items = order_items(fact)
-    frequent = items.groupBy("ProductNo").agg(F.count(F.lit(1)).alias("_orders")).where(F.col("_orders") >= min_orders)
-    kept = items.join(frequent.select("ProductNo"), "ProductNo", "left_semi")
-    a = kept.select("TransactionNo", F.col("ProductNo").alias("product_a"))
-    b = kept.select("TransactionNo", F.col("ProductNo").alias("product_b"))
-    pairs = a.join(b, "TransactionNo").where(F.col("product_a") < F.col("product_b"))
-    return (
-        pairs.groupBy("product_a", "product_b")
-        .agg(F.count(F.lit(1)).alias("orders"))
-        .where(F.col("orders") >= min_orders)
+    counts = items.groupBy("ProductNo").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    products = number_rows(counts, [("n", True), "ProductNo"], "code").withColumn("code", F.col("code").cast("int"))
+    numbered = items.join(products, "ProductNo").groupBy("TransactionNo").agg(F.sort_array(F.collect_list(F.struct("code", "n"))).alias("items"))
+    orders = numbered.select("items").where(F.size("items") > 1).checkpoint()
+    size = F.size("items").cast("long")
+    pairs = orders.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    rarer = (
+        orders.select(F.posexplode("items").alias("before", "item"), F.col("items.code").alias("codes"))
+        .where("before > 0")
+        .select("item.code", "item.n", F.slice("codes", F.lit(1), F.col("before")).alias("others"))
+        .repartition(math.ceil(pairs / PAIRS_PER_TASK) or 1, "code")
     )
+    counted = rarer.select("code", "n", F.explode("others").alias("other")).groupBy("code", "n", "other").agg(F.count(F.lit(1)).alias("orders"))
+    # The other product is in at least as many orders, so this share is never below the similarity.
+    kept = counted.where((F.col("orders") >= min_orders) & (F.col("orders") / F.col("n") >= min_similarity))
+    others = products.select(F.col("code").alias("other"), F.col("ProductNo").alias("_other"), F.col("n").alias("m"))
+    named = kept.join(products.select("code", "ProductNo"), "code").join(others, "other")
+    return named.select(
+        F.least("ProductNo", "_other").alias("product_a"),
+        F.greatest("ProductNo", "_other").alias("product_b"),
+        "orders",
+        (F.col("orders") / F.sqrt(F.col("n") * F.col("m"))).alias("similarity"),
+    ).where(F.col("similarity") >= min_similarity)
+
+
+def product_pairs(fact: DataFrame, min_orders: int = 10) -> DataFrame:
+    """Unordered product pairs (product_a < product_b) found together in at least ``min_orders`` orders."""
+    return similar_pairs(fact, min_orders).select("product_a", "product_b", "orders")
 
 
 def frequent_itemsets(fact: DataFrame, min_support: float = 0.01, max_size: int = 3) -> DataFrame:

@@ -59,6 +59,14 @@ def test_order_items_keep_no_input_task_in_memory(spark):
     assert sorted(map(tuple, items.collect())) == [("t1", "a"), ("t1", "b")]
 
 
+def test_pairs_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 2)
+    orders = {"t1": "abc", "t2": "ab", "t3": "cb", "t4": "a", "t5": "a"}
+    lines = spark.createDataFrame([(t, p) for t, products in orders.items() for p in products], "TransactionNo string, ProductNo string")
+    got = {(r.product_a, r.product_b): (r.orders, round(r.similarity, 6)) for r in baskets.similar_pairs(lines).collect()}
+    assert got == {("a", "b"): (2, 0.57735), ("a", "c"): (1, 0.353553), ("b", "c"): (2, 0.816497)}
+    assert [tuple(r) for r in baskets.product_pairs(lines, 3).collect()] == []
+
 
 def test_min_support_is_exact():
     assert baskets.min_support_count(700, 0.01) == 7
