@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from saleslake.plans.tables import TXN_SCHEMA, load
 from saleslake.streaming import jobs
+from saleslake.streaming.totals import merge_totals, read_totals
 
 
 def _land(lines, base, days_before=None):
@@ -160,8 +161,6 @@ def test_monthly_mart_merges_batches_after_a_restart(spark, tiny, scratch):
 
 def test_a_batch_stopped_halfway_is_merged_once(spark, scratch):
     """The second batch is stopped when only one partition is stored, and then runs again, twice."""
-    from saleslake.streaming.totals import merge_totals, read_totals
-
     path = f"{scratch}/totals"
     merge = merge_totals(path, lambda b: b, ["k"], {"n": F.sum, "top": F.max}, F.col("k") % 3)
     first, second = ([(k, k + i, i) for k in range(i, 7)] for i in (0, 2))
@@ -178,3 +177,18 @@ def test_a_batch_stopped_halfway_is_merged_once(spark, scratch):
         merge(frames[0].where("k = 0"), batch)
     assert read_totals(spark, path).count() == 7
     assert len(glob.glob(f"{path}/part=*/place=*")) <= 6
+
+
+def test_a_batch_writes_one_file_per_partition_of_totals(spark, scratch):
+    path = f"{scratch}/totals"
+    merge = merge_totals(path, lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")), ["k"], {"n": F.sum}, F.pmod("k", F.lit(4)))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as in streams with state
+    try:
+        for batch in range(2):
+            merge(spark.range(400).select(F.col("id").alias("k"), F.lit(1).alias("n")), batch)
+            assert len(list(scratch.glob("totals/part=*/place=*/*.parquet"))) == 4 * (batch + 1)
+        totals = read_totals(spark, path)
+        assert sorted(map(tuple, totals.select("k", "n").collect())) == [(k, 2) for k in range(400)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
