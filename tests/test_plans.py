@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from saleslake.plans import analytics, feeds, gold, quality, serving, silver
@@ -64,3 +66,10 @@ def test_dimension_survivors_use_aggregation_not_windows(spark, tiny):
 def test_repeated_lines_are_counted_after_one_shuffle(spark, tiny):
     text = plan(quality.duplicate_lines_job(spark, tiny))
     assert "REPARTITION_BY_COL" in text and text.count("Exchange ") == 1
+
+
+def test_product_sales_keep_no_sum_per_customer_and_product(spark, tiny):
+    """Nearly every line would have a sum of its own, held in the memory of one task."""
+    grouped = re.findall(r"keys=\[([^\]]*)\]", plan(silver.sales_by_product_job(spark, tiny)))
+    assert any("CountryName" in keys and "ProductNo" in keys for keys in grouped)
+    assert not any("CustomerNo" in keys and "ProductNo" in keys for keys in grouped)
